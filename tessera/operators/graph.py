@@ -127,3 +127,61 @@ def ego_network(edges: DataFrame, source: int, radius: int = 2, src: str = "src"
         visited = visited.unionByName(nxt.select("vid", F.lit(radius - hop).alias("hops_left")))
         frontier = nxt
     return visited
+
+
+def degree_oriented(pairs: DataFrame) -> DataFrame:
+    """Orient each undirected pair ``(a, b)`` from the endpoint of lower (degree, id) to the higher one.
+
+    Under this order every vertex has out-degree at most sqrt(2 * edges), so hubs never fan out: wedge joins on
+    the oriented graph are bounded per key, which is what makes triangle listing safe on skewed graphs.
+    Output ``(x, y, rx, ry)`` where ``rx``/``ry`` are the (degree, id) ranks.
+    """
+    deg = symmetric(pairs).groupBy("v").agg(F.count(F.lit(1)).alias("d"))
+    da = deg.select(F.col("v").alias("a"), F.struct(F.col("d"), F.col("v")).alias("ra"))
+    db = deg.select(F.col("v").alias("b"), F.struct(F.col("d"), F.col("v")).alias("rb"))
+    e = pairs.join(da, "a").join(db, "b")
+    lo_first = F.col("ra") < F.col("rb")
+    return e.select(F.when(lo_first, F.col("a")).otherwise(F.col("b")).alias("x"),
+                    F.when(lo_first, F.col("b")).otherwise(F.col("a")).alias("y"),
+                    F.when(lo_first, F.col("ra")).otherwise(F.col("rb")).alias("rx"),
+                    F.when(lo_first, F.col("rb")).otherwise(F.col("ra")).alias("ry"))
+
+
+def triangles(pairs: DataFrame) -> DataFrame:
+    """Every triangle of a simple undirected graph once, as ``(x, y, z)``."""
+    o = degree_oriented(pairs)
+    o1 = o.select("x", F.col("y").alias("y1"), F.col("ry").alias("r1"))
+    o2 = o.select("x", F.col("y").alias("y2"), F.col("ry").alias("r2"))
+    wedges = o1.join(o2, "x").filter(F.col("r1") < F.col("r2"))
+    close = o.select(F.col("x").alias("y1"), F.col("y").alias("y2"))
+    return wedges.join(close, ["y1", "y2"]).select("x", F.col("y1").alias("y"), F.col("y2").alias("z"))
+
+
+def triangle_counts(pairs: DataFrame) -> DataFrame:
+    """Triangles through each vertex that has an edge: ``(vid, triangles)``, zeros included."""
+    tri = triangles(pairs)
+    per = (tri.select(F.explode(F.array("x", "y", "z")).alias("vid"))
+           .groupBy("vid").agg(F.count(F.lit(1)).alias("triangles")))
+    return (endpoints(pairs, "a", "b").join(per, "vid", "left")
+            .select("vid", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles")))
+
+
+def common_neighbor_counts(pairs: DataFrame) -> DataFrame:
+    """Per edge ``(u < v)``, the number of vertices adjacent to both (the triangles on that edge)."""
+    tri = triangles(pairs)
+    sides = tri.select(F.explode(F.array(
+        F.struct(F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v")),
+        F.struct(F.least("x", "z").alias("u"), F.greatest("x", "z").alias("v")),
+        F.struct(F.least("y", "z").alias("u"), F.greatest("y", "z").alias("v")))).alias("e")).select("e.u", "e.v")
+    per = sides.groupBy("u", "v").agg(F.count(F.lit(1)).alias("common"))
+    return (pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).join(per, ["u", "v"], "left")
+            .select("u", "v", F.coalesce("common", F.lit(0)).cast("long").alias("common")))
+
+
+def laplacian(pairs: DataFrame) -> DataFrame:
+    """Sparse ``D - A`` of a simple undirected graph as ``(i, j, value)``."""
+    sym = symmetric(pairs)
+    diag = sym.groupBy(F.col("v").alias("i")).agg(F.count(F.lit(1)).cast("double").alias("value")) \
+        .select("i", F.col("i").alias("j"), "value")
+    off = sym.select(F.col("v").alias("i"), F.col("n").alias("j"), F.lit(-1.0).alias("value"))
+    return diag.unionByName(off)

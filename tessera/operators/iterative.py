@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+import os
+import uuid
+
 from tessera.operators.graph import adjacency, endpoints
 from tessera.session import shared_dir
 
@@ -20,9 +23,15 @@ class NotConverged(RuntimeError):
 
 
 def _pin(df: DataFrame) -> DataFrame:
-    """Materialise a loop state and cut its lineage (reliable checkpoint into the shared folder)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise one round of loop state: write it as Parquet under the shared folder and read it back.
+
+    This bounds the lineage a lost executor has to replay, and it resets the optimizer's size estimates
+    (``checkpoint()`` carries them over, and over many join rounds they compound until planning fails).
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "loops", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
@@ -41,14 +50,189 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     for _ in range(max_rounds):
         msgs = (frontier.join(adj, frontier.vid == adj.v)
                 .groupBy(F.col("n").alias("vid")).agg(F.min("component").alias("_c")))
-        improved = (labels.join(msgs, "vid").filter(F.col("_c") < F.col("component"))
-                    .select("vid", F.col("_c").alias("component")))
-        improved = _pin(improved)
-        if improved.isEmpty():
+        state = _pin(labels.join(msgs, "vid", "left")
+                     .select("vid", F.least("component", F.coalesce("_c", "component")).alias("component"),
+                             F.coalesce(F.col("_c") < F.col("component"), F.lit(False)).alias("_changed")))
+        labels = state.select("vid", "component")
+        frontier = state.filter("_changed").select("vid", "component")
+        if frontier.isEmpty():
             adj.unpersist()
             return labels
-        labels = _pin(labels.join(improved.withColumnRenamed("component", "_new"), "vid", "left")
-                      .select("vid", F.coalesce("_new", "component").alias("component")))
-        frontier = improved
     adj.unpersist()
     raise NotConverged(f"connected components did not converge in {max_rounds} rounds")
+
+
+def _every(i: int, n: int) -> bool:
+    return (i + 1) % n == 0
+
+
+def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_rounds: int = 300,
+             src: str = "src", dst: str = "dst") -> DataFrame:
+    """Unnormalised PageRank ``r(v) = reset + (1 - reset) * sum r(u) / outdeg(u)`` over distinct links.
+
+    Dangling rank is not redistributed. Iterates until no rank moves by more than ``tol``. Edges are
+    partitioned by source once and kept; ranks are partitioned the same way, so each round shuffles only the
+    per-destination contributions.
+    """
+    spark = edges.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e = edges.select(F.col(src).alias("vid"), F.col(dst).alias("dst")).distinct().filter(F.col("vid") != F.col("dst"))
+    outd = e.groupBy("vid").agg((F.lit(1.0) / F.count(F.lit(1))).alias("w"))
+    e = e.join(outd, "vid").repartition(n_parts, "vid").persist(StorageLevel.MEMORY_AND_DISK)
+    verts = endpoints(edges, src, dst).repartition(n_parts, "vid").persist(StorageLevel.MEMORY_AND_DISK)
+    ranks = _pin(verts.withColumn("rank", F.lit(1.0)))
+    for i in range(max_rounds):
+        contrib = (e.join(ranks, "vid").groupBy(F.col("dst").alias("vid"))
+                   .agg(F.sum(F.col("rank") * F.col("w")).alias("_s")))
+        new = (ranks.join(contrib, "vid", "left")
+               .select("vid", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_s", F.lit(0.0))).alias("rank"),
+                       F.abs(F.col("rank") - (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_s", F.lit(0.0))))
+                       .alias("_delta")))
+        new = _pin(new) if _every(i, 5) else new.persist(StorageLevel.MEMORY_AND_DISK)
+        delta = new.agg(F.max("_delta")).first()[0]
+        ranks = new.drop("_delta")
+        if delta is None or delta < tol:
+            e.unpersist()
+            return ranks
+    raise NotConverged(f"pagerank did not converge to {tol} in {max_rounds} rounds")
+
+
+def shortest_paths(edges: DataFrame, source: int, weight: str = "weight", with_paths: bool = False,
+                   max_rounds: int = 10_000, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Single-source shortest distances (and optionally paths) over positive directed weights.
+
+    Frontier Bellman-Ford: only vertices whose best (distance, path) improved in the last round relax their
+    out-edges. Among equal distances the lexicographically smallest vertex sequence wins. Returns reachable
+    vertices only: ``(vid, distance[, path])``.
+    """
+    spark = edges.sparkSession
+    w = (edges.groupBy(F.col(src).alias("vid"), F.col(dst).alias("to")).agg(F.min(weight).alias("w"))
+         .persist(StorageLevel.MEMORY_AND_DISK))
+    cols = [F.lit(source).cast("long").alias("vid"), F.lit(0).cast("long").alias("distance")]
+    if with_paths:
+        cols.append(F.array(F.lit(source).cast("long")).alias("path"))
+    best = _pin(spark.range(1).select(*cols))
+    frontier = best
+    key = ["distance", "path"] if with_paths else ["distance"]
+    for _ in range(max_rounds):
+        step = frontier.join(w, "vid")
+        cand_cols = [(F.col("distance") + F.col("w")).alias("distance")]
+        if with_paths:
+            cand_cols.append(F.concat("path", F.array("to")).alias("path"))
+        cand = (step.select(F.col("to").alias("vid"), F.struct(*cand_cols).alias("_c"))
+                .groupBy("vid").agg(F.min("_c").alias("_c")))
+        old = best.select("vid", F.struct(*key).alias("_o"))
+        state = _pin(old.join(cand, "vid", "full")
+                     .select("vid", F.when(F.col("_o").isNull() | (F.col("_c") < F.col("_o")), F.col("_c"))
+                             .otherwise(F.col("_o")).alias("_b"),
+                             (F.col("_c").isNotNull() & (F.col("_o").isNull() | (F.col("_c") < F.col("_o"))))
+                             .alias("_changed")))
+        best = state.select("vid", *[F.col(f"_b.{k}").alias(k) for k in key])
+        frontier = state.filter("_changed").select("vid", *[F.col(f"_b.{k}").alias(k) for k in key])
+        if frontier.isEmpty():
+            w.unpersist()
+            return best
+    raise NotConverged(f"shortest paths did not settle in {max_rounds} rounds")
+
+
+def _propagate_min(edges: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
+    """Push the minimum label forward along directed ``(vid -> to)`` edges until nothing changes."""
+    frontier = labels
+    for _ in range(max_rounds):
+        msgs = (frontier.join(edges, "vid").groupBy(F.col("to").alias("vid")).agg(F.min("label").alias("_m")))
+        state = _pin(labels.join(msgs, "vid", "left")
+                     .select("vid", F.least("label", F.coalesce("_m", "label")).alias("label"),
+                             F.coalesce(F.col("_m") < F.col("label"), F.lit(False)).alias("_changed")))
+        labels = state.select("vid", "label")
+        frontier = state.filter("_changed").select("vid", "label")
+        if frontier.isEmpty():
+            return labels
+    raise NotConverged(f"label propagation did not settle in {max_rounds} rounds")
+
+
+def strongly_connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
+                                  max_rounds: int = 1000) -> DataFrame:
+    """Strongly connected components ``(vid, component)`` labelled by their smallest member id.
+
+    Each outer round first trims vertices without an in- or out-link (they are singletons), then spreads the
+    minimum id forward (``fw``: smallest vertex that reaches v) and backward (``bw``: smallest vertex v
+    reaches) in one joint loop. When ``fw(v) == bw(v) == m``, m and v reach each other and m is the smallest
+    of all v's ancestors, so m labels v's component. At least the smallest vertex of every weak component is
+    settled per round; settled vertices are removed and the rest is processed again.
+    """
+    e = (edges.select(F.col(src).alias("vid"), F.col(dst).alias("to")).filter(F.col("vid") != F.col("to"))
+         .distinct())
+    verts = endpoints(edges, src, dst)
+    settled = []
+    e = _pin(e)
+    for _ in range(max_rounds):
+        live = _pin(e.select("vid").distinct().join(e.select(F.col("to").alias("vid")).distinct(), "vid"))
+        if live.isEmpty():
+            break
+        e = _pin(e.join(live, "vid", "left_semi").join(live.withColumnRenamed("vid", "to"), "to", "left_semi"))
+        back = e.select(F.col("to").alias("vid"), F.col("vid").alias("to"))
+        labels = live.select("vid", F.col("vid").alias("fw"), F.col("vid").alias("bw"))
+        fwd, bwd = labels.select("vid", "fw"), labels.select("vid", "bw")
+        for _ in range(max_rounds):
+            fm = fwd.join(e, "vid").groupBy(F.col("to").alias("vid")).agg(F.min("fw").alias("_f"))
+            bm = bwd.join(back, "vid").groupBy(F.col("to").alias("vid")).agg(F.min("bw").alias("_b"))
+            state = _pin(labels.join(fm, "vid", "left").join(bm, "vid", "left").select(
+                "vid", F.least("fw", F.coalesce("_f", "fw")).alias("fw"), F.least("bw", F.coalesce("_b", "bw")).alias("bw"),
+                F.coalesce(F.col("_f") < F.col("fw"), F.lit(False)).alias("_cf"),
+                F.coalesce(F.col("_b") < F.col("bw"), F.lit(False)).alias("_cb")))
+            labels = state.select("vid", "fw", "bw")
+            fwd = state.filter("_cf").select("vid", "fw")
+            bwd = state.filter("_cb").select("vid", "bw")
+            if state.filter(F.col("_cf") | F.col("_cb")).isEmpty():
+                break
+        else:
+            raise NotConverged("strongly connected components: labels did not settle")
+        found = _pin(labels.filter(F.col("fw") == F.col("bw")).select("vid", F.col("fw").alias("component")))
+        settled.append(found)
+        e = e.join(found.select("vid"), "vid", "left_anti").join(found.select(F.col("vid").alias("to")), "to",
+                                                                 "left_anti")
+    else:
+        raise NotConverged(f"strongly connected components did not finish in {max_rounds} rounds")
+    out = verts.withColumn("component", F.lit(None).cast("long"))
+    if settled:
+        done = settled[0]
+        for f in settled[1:]:
+            done = done.unionByName(f)
+        out = verts.join(done, "vid", "left")
+    return out.select("vid", F.coalesce("component", "vid").alias("component"))
+
+
+def label_propagation(edges: DataFrame, rounds: int = 20, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Synchronous label propagation: each round every vertex takes the label most of its neighbours held
+    (smallest label on ties); vertices without neighbours keep their own. Returns ``(vid, label)``."""
+    adj = adjacency(edges, src, dst).persist(StorageLevel.MEMORY_AND_DISK)
+    labels = _pin(endpoints(edges, src, dst).withColumn("label", F.col("vid")))
+    for i in range(rounds):
+        counts = (adj.join(labels.select(F.col("vid").alias("n"), "label"), "n")
+                  .groupBy("v", "label").agg(F.count(F.lit(1)).alias("_k")))
+        best = (counts.groupBy(F.col("v").alias("vid"))
+                .agg(F.max(F.struct(F.col("_k"), (-F.col("label")).alias("_neg"))).alias("_b"))
+                .select("vid", (-F.col("_b._neg")).alias("_new")))
+        labels = labels.join(best, "vid", "left").select("vid", F.coalesce("_new", "label").alias("label"))
+        labels = _pin(labels)
+    adj.unpersist()
+    return labels
+
+
+def multi_source_hops(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000,
+                      src: str = "src", dst: str = "dst") -> DataFrame:
+    """Undirected hop distances from every vertex of ``sources(vid)``: ``(origin, vid, dist)``, reachable only."""
+    adj = adjacency(edges, src, dst).persist(StorageLevel.MEMORY_AND_DISK)
+    seen = _pin(sources.select(F.col("vid").alias("origin"), F.col("vid"), F.lit(0).alias("dist")))
+    frontier = seen
+    for step in range(1, max_rounds + 1):
+        nxt = (frontier.join(adj, frontier.vid == adj.v).select("origin", F.col("n").alias("vid")).distinct()
+               .join(seen.select("origin", "vid"), ["origin", "vid"], "left_anti")
+               .withColumn("dist", F.lit(step)))
+        nxt = _pin(nxt)
+        if nxt.isEmpty():
+            adj.unpersist()
+            return seen
+        seen = _pin(seen.unionByName(nxt))
+        frontier = nxt
+    raise NotConverged("breadth-first search did not finish")
