@@ -151,7 +151,7 @@ def passenger_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PASSENGER_DESCRIBE_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
+    f"SELECT '{c}' AS \"column\", count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
     f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM passengers"
     for c in ["age", "fare", "sibsp", "parch"])
 

@@ -32,7 +32,10 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        if v == 0 or math.isinf(v):
+            return v
+        # compare to ``digits`` significant digits (sums in another order differ in the last bits)
+        return float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist"):
