@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from tessera.streaming.messages import BUS_SCHEMA, LINK_COLUMNS, RECORD_KEY, all_links, decode, login_links, \
     order_links, register_links, rejects
 
-# How long a redelivered record can trail the original (bounds the de-duplication state).
-REDELIVERY_HORIZON = "3 days"
+# Optional bound on how long a redelivered record can trail the original. With a bound, de-duplication state
+# expires, but records arriving later than the watermark are dropped, so the default keeps every key (exact,
+# state kept on disk by RocksDB).
+REDELIVERY_HORIZON: str | None = None
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 EXTRACTORS = {"login": login_links, "register": register_links, "order": order_links}
 
@@ -64,10 +67,14 @@ def read_bus(spark: SparkSession, source: BusSource) -> DataFrame:
     return reader.load(source.path)
 
 
-def deduplicated(records: DataFrame) -> DataFrame:
-    """One row per record key; redeliveries within the horizon are dropped (state expires after it)."""
-    if records.isStreaming:
-        return records.withWatermark("recv_ts", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(RECORD_KEY)
+def deduplicated(records: DataFrame, horizon: str | None = REDELIVERY_HORIZON) -> DataFrame:
+    """One row per record key (topic, kpartition, koffset), however often it was delivered.
+
+    In a stream the seen keys are operator state saved with the checkpoint, so a restart never re-emits a key.
+    ``horizon`` bounds that state by a watermark on ``recv_ts`` when redeliveries are known to arrive within it.
+    """
+    if records.isStreaming and horizon:
+        return records.withWatermark("recv_ts", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
     return records.dropDuplicates(RECORD_KEY)
 
 
@@ -139,6 +146,9 @@ def run_link_stream(spark: SparkSession, source: BusSource, job: LinkJob, topics
                     with_ledger: bool = True, available_now: bool = True, processing_time: str | None = None):
     """Start (or resume) the link, reject and ledger queries; with ``available_now`` run until the source is
     drained and return, otherwise return the running queries."""
+    # keep de-duplication state on local disk (RocksDB) instead of executor memory, unless a provider was chosen
+    if "HDFSBackedStateStoreProvider" in spark.conf.get("spark.sql.streaming.stateStore.providerClass", ""):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     records = read_bus(spark, source).filter(F.col("topic").isin(*topics))
     unique = deduplicated(records)
     decoded = decode(unique)
