@@ -81,16 +81,19 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_round
     e = e.join(outd, "vid").repartition(n_parts, "vid").persist(StorageLevel.MEMORY_AND_DISK)
     verts = endpoints(edges, src, dst).repartition(n_parts, "vid").persist(StorageLevel.MEMORY_AND_DISK)
     ranks = _pin(verts.withColumn("rank", F.lit(1.0)))
-    for i in range(max_rounds):
-        contrib = (e.join(ranks, "vid").groupBy(F.col("dst").alias("vid"))
+
+    def step(r: DataFrame) -> DataFrame:
+        contrib = (e.join(r.select("vid", "rank"), "vid").groupBy(F.col("dst").alias("vid"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("_s")))
-        new = (ranks.join(contrib, "vid", "left")
-               .select("vid", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_s", F.lit(0.0))).alias("rank"),
-                       F.abs(F.col("rank") - (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_s", F.lit(0.0))))
-                       .alias("_delta")))
-        new = _pin(new) if _every(i, 5) else new.persist(StorageLevel.MEMORY_AND_DISK)
-        delta = new.agg(F.max("_delta")).first()[0]
-        ranks = new.drop("_delta")
+        new_rank = F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_s", F.lit(0.0))
+        return r.select("vid", "rank").join(contrib, "vid", "left").select(
+            "vid", new_rank.alias("rank"), F.abs(F.col("rank") - new_rank).alias("_delta"))
+
+    # two rounds per materialisation: half the jobs, lineage stays two rounds deep
+    for _ in range(0, max_rounds, 2):
+        ranks = _pin(step(step(ranks).drop("_delta")))
+        delta = ranks.agg(F.max("_delta")).first()[0]
+        ranks = ranks.drop("_delta")
         if delta is None or delta < tol:
             e.unpersist()
             return ranks

@@ -68,7 +68,7 @@ def assert_same(df, con, sql, digits=6, allow_empty=False):
     want = rows_of(rel.fetchall(), digits)
     assert names == cols, f"columns differ: {names} vs {cols}"
     if not allow_empty:
-        assert want, "oracle result is unexpectedly empty"
+        assert want, "SQL result is unexpectedly empty"
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     bad = [(a, b) for a, b in zip(got, want) if a != b]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
