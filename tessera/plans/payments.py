@@ -129,12 +129,15 @@ def payment_amount_fold(spark: SparkSession, data_dir: str, initial: int = 1):
     """Fold of all amounts from ``initial`` (applied once), with the row count also observed as a side metric.
 
     The observation is filled when the returned DataFrame is first executed; read it from
-    ``payment_amount_fold.observation`` afterwards.
+    ``payment_amount_fold.observation`` afterwards. The observed plan runs in a child session (same
+    SparkContext): registering an observation makes a session unserializable, which would break later ML
+    fits in the caller's session whose models keep a reference to it.
     """
     from pyspark.sql import Observation
 
     obs = Observation("payment_rows")
-    t = _transfers(spark, data_dir).observe(obs, F.count(F.lit(1)).alias("rows"))
+    child = spark.newSession()
+    t = _transfers(child, data_dir).observe(obs, F.count(F.lit(1)).alias("rows"))
     out = t.agg((F.lit(initial) + F.coalesce(F.sum("amount"), F.lit(0))).cast("long").alias("total"),
                 F.count(F.lit(1)).alias("rows"), F.count_if(F.col("amount").isNull()).alias("null_amounts"))
     payment_amount_fold.observation = obs
