@@ -22,8 +22,8 @@ class NotConverged(RuntimeError):
     """Raised when an iterative algorithm reaches its round limit."""
 
 
-def _pin(df: DataFrame) -> DataFrame:
-    """Materialise one round of loop state: write it as Parquet under the shared folder and read it back.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a table as Parquet under the shared folder and read it back.
 
     This bounds the lineage a lost executor has to replay, and it resets the optimizer's size estimates
     (``checkpoint()`` carries them over, and over many join rounds they compound until planning fails).
@@ -31,41 +31,47 @@ def _pin(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(shared_dir(spark), "loops", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out._written_to = path
+    return out
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def release(df: DataFrame) -> None:
+    """Delete the files behind a table that ``materialize`` returned, once nothing reads them any more."""
+    path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(df._written_to)
+    path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """Weakly connected components ``(vid, component)`` labelled by the smallest reachable vertex id.
 
-    Minimum-label propagation restricted to the frontier: only vertices whose label dropped in the last round
-    send their label to their neighbours.
+    Alternates two regroupings of the links. The first hangs every larger neighbour of a vertex on the smallest
+    vertex it knows; the second does the same for its smaller neighbours. Links turn into stars around the
+    smallest ids, in a number of rounds that grows with the logarithm of the longest chain. A round only groups
+    by minimum and joins, so a hub is never gathered in one place.
     """
-    adj = adjacency(edges, src, dst).persist(StorageLevel.MEMORY_AND_DISK)
-    # round 0: every vertex takes the minimum of itself and its neighbours
-    first = adj.groupBy(F.col("v").alias("vid")).agg(F.min("n").alias("_m"))
-    labels = (endpoints(edges, src, dst).join(first, "vid", "left")
-              .select("vid", F.least(F.col("vid"), F.coalesce(F.col("_m"), F.col("vid"))).alias("component")))
-    labels = _pin(labels)
-    frontier = labels.filter(F.col("component") < F.col("vid"))
+    verts = endpoints(edges, src, dst)
+    a, b = F.col(src), F.col(dst)
+    links = materialize(edges.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    seal = None
     for _ in range(max_rounds):
-        msgs = (frontier.join(adj, frontier.vid == adj.v)
-                .groupBy(F.col("n").alias("vid")).agg(F.min("component").alias("_c")))
-        state = _pin(labels.join(msgs, "vid", "left")
-                     .select("vid", F.least("component", F.coalesce("_c", "component")).alias("component"),
-                             F.coalesce(F.col("_c") < F.col("component"), F.lit(False)).alias("_changed")))
-        labels = state.select("vid", "component")
-        frontier = state.filter("_changed").select("vid", "component")
-        if frontier.isEmpty():
-            adj.unpersist()
-            return labels
-    adj.unpersist()
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        wide = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        low = wide.groupBy("u").agg(F.min("v").alias("m"))
+        near = wide.join(low, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")),
+                                                            F.struct(F.col("v").alias("u"), F.col("m").alias("v"))))
+                                          .alias("e")).select("e.*").filter("u > v").distinct()
+        old, links = links, materialize(near)
+        release(old)
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == seal:
+            return verts.join(links.select(F.col("u").alias("vid"), "v"), "vid", "left").select(
+                "vid", F.coalesce("v", "vid").alias("component"))
+        seal = now
     raise NotConverged(f"connected components did not converge in {max_rounds} rounds")
 
 
-def _every(i: int, n: int) -> bool:
-    return (i + 1) % n == 0
-
-
 def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_rounds: int = 300,
              src: str = "src", dst: str = "dst") -> DataFrame:
     """Unnormalised PageRank ``r(v) = reset + (1 - reset) * sum r(u) / outdeg(u)`` over distinct links.
@@ -80,7 +86,7 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_round
     outd = e.groupBy("vid").agg((F.lit(1.0) / F.count(F.lit(1))).alias("w"))
     e = e.join(outd, "vid").repartition(n_parts, "vid").persist(StorageLevel.MEMORY_AND_DISK)
     verts = endpoints(edges, src, dst).repartition(n_parts, "vid").persist(StorageLevel.MEMORY_AND_DISK)
-    ranks = _pin(verts.withColumn("rank", F.lit(1.0)))
+    ranks = materialize(verts.withColumn("rank", F.lit(1.0)))
 
     def step(r: DataFrame) -> DataFrame:
         contrib = (e.join(r.select("vid", "rank"), "vid").groupBy(F.col("dst").alias("vid"))
@@ -91,7 +97,7 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_round
 
     # two rounds per materialisation: half the jobs, lineage stays two rounds deep
     for _ in range(0, max_rounds, 2):
-        ranks = _pin(step(step(ranks).drop("_delta")))
+        ranks = materialize(step(step(ranks).drop("_delta")))
         delta = ranks.agg(F.max("_delta")).first()[0]
         ranks = ranks.drop("_delta")
         if delta is None or delta < tol:
@@ -114,7 +120,7 @@ def shortest_paths(edges: DataFrame, source: int, weight: str = "weight", with_p
     cols = [F.lit(source).cast("long").alias("vid"), F.lit(0).cast("long").alias("distance")]
     if with_paths:
         cols.append(F.array(F.lit(source).cast("long")).alias("path"))
-    best = _pin(spark.range(1).select(*cols))
+    best = materialize(spark.range(1).select(*cols))
     frontier = best
     key = ["distance", "path"] if with_paths else ["distance"]
     for _ in range(max_rounds):
@@ -125,7 +131,7 @@ def shortest_paths(edges: DataFrame, source: int, weight: str = "weight", with_p
         cand = (step.select(F.col("to").alias("vid"), F.struct(*cand_cols).alias("_c"))
                 .groupBy("vid").agg(F.min("_c").alias("_c")))
         old = best.select("vid", F.struct(*key).alias("_o"))
-        state = _pin(old.join(cand, "vid", "full")
+        state = materialize(old.join(cand, "vid", "full")
                      .select("vid", F.when(F.col("_o").isNull() | (F.col("_c") < F.col("_o")), F.col("_c"))
                              .otherwise(F.col("_o")).alias("_b"),
                              (F.col("_c").isNotNull() & (F.col("_o").isNull() | (F.col("_c") < F.col("_o"))))
@@ -143,7 +149,7 @@ def _propagate_min(edges: DataFrame, labels: DataFrame, max_rounds: int) -> Data
     frontier = labels
     for _ in range(max_rounds):
         msgs = (frontier.join(edges, "vid").groupBy(F.col("to").alias("vid")).agg(F.min("label").alias("_m")))
-        state = _pin(labels.join(msgs, "vid", "left")
+        state = materialize(labels.join(msgs, "vid", "left")
                      .select("vid", F.least("label", F.coalesce("_m", "label")).alias("label"),
                              F.coalesce(F.col("_m") < F.col("label"), F.lit(False)).alias("_changed")))
         labels = state.select("vid", "label")
@@ -167,19 +173,19 @@ def strongly_connected_components(edges: DataFrame, src: str = "src", dst: str =
          .distinct())
     verts = endpoints(edges, src, dst)
     settled = []
-    e = _pin(e)
+    e = materialize(e)
     for _ in range(max_rounds):
-        live = _pin(e.select("vid").distinct().join(e.select(F.col("to").alias("vid")).distinct(), "vid"))
+        live = materialize(e.select("vid").distinct().join(e.select(F.col("to").alias("vid")).distinct(), "vid"))
         if live.isEmpty():
             break
-        e = _pin(e.join(live, "vid", "left_semi").join(live.withColumnRenamed("vid", "to"), "to", "left_semi"))
+        e = materialize(e.join(live, "vid", "left_semi").join(live.withColumnRenamed("vid", "to"), "to", "left_semi"))
         back = e.select(F.col("to").alias("vid"), F.col("vid").alias("to"))
         labels = live.select("vid", F.col("vid").alias("fw"), F.col("vid").alias("bw"))
         fwd, bwd = labels.select("vid", "fw"), labels.select("vid", "bw")
         for _ in range(max_rounds):
             fm = fwd.join(e, "vid").groupBy(F.col("to").alias("vid")).agg(F.min("fw").alias("_f"))
             bm = bwd.join(back, "vid").groupBy(F.col("to").alias("vid")).agg(F.min("bw").alias("_b"))
-            state = _pin(labels.join(fm, "vid", "left").join(bm, "vid", "left").select(
+            state = materialize(labels.join(fm, "vid", "left").join(bm, "vid", "left").select(
                 "vid", F.least("fw", F.coalesce("_f", "fw")).alias("fw"), F.least("bw", F.coalesce("_b", "bw")).alias("bw"),
                 F.coalesce(F.col("_f") < F.col("fw"), F.lit(False)).alias("_cf"),
                 F.coalesce(F.col("_b") < F.col("bw"), F.lit(False)).alias("_cb")))
@@ -190,7 +196,7 @@ def strongly_connected_components(edges: DataFrame, src: str = "src", dst: str =
                 break
         else:
             raise NotConverged("strongly connected components: labels did not settle")
-        found = _pin(labels.filter(F.col("fw") == F.col("bw")).select("vid", F.col("fw").alias("component")))
+        found = materialize(labels.filter(F.col("fw") == F.col("bw")).select("vid", F.col("fw").alias("component")))
         settled.append(found)
         e = e.join(found.select("vid"), "vid", "left_anti").join(found.select(F.col("vid").alias("to")), "to",
                                                                  "left_anti")
@@ -209,7 +215,7 @@ def label_propagation(edges: DataFrame, rounds: int = 20, src: str = "src", dst:
     """Synchronous label propagation: each round every vertex takes the label most of its neighbours held
     (smallest label on ties); vertices without neighbours keep their own. Returns ``(vid, label)``."""
     adj = adjacency(edges, src, dst).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = _pin(endpoints(edges, src, dst).withColumn("label", F.col("vid")))
+    labels = materialize(endpoints(edges, src, dst).withColumn("label", F.col("vid")))
     for i in range(rounds):
         counts = (adj.join(labels.select(F.col("vid").alias("n"), "label"), "n")
                   .groupBy("v", "label").agg(F.count(F.lit(1)).alias("_k")))
@@ -217,7 +223,7 @@ def label_propagation(edges: DataFrame, rounds: int = 20, src: str = "src", dst:
                 .agg(F.max(F.struct(F.col("_k"), (-F.col("label")).alias("_neg"))).alias("_b"))
                 .select("vid", (-F.col("_b._neg")).alias("_new")))
         labels = labels.join(best, "vid", "left").select("vid", F.coalesce("_new", "label").alias("label"))
-        labels = _pin(labels)
+        labels = materialize(labels)
     adj.unpersist()
     return labels
 
@@ -226,16 +232,16 @@ def multi_source_hops(edges: DataFrame, sources: DataFrame, max_rounds: int = 10
                       src: str = "src", dst: str = "dst") -> DataFrame:
     """Undirected hop distances from every vertex of ``sources(vid)``: ``(origin, vid, dist)``, reachable only."""
     adj = adjacency(edges, src, dst).persist(StorageLevel.MEMORY_AND_DISK)
-    seen = _pin(sources.select(F.col("vid").alias("origin"), F.col("vid"), F.lit(0).alias("dist")))
+    seen = materialize(sources.select(F.col("vid").alias("origin"), F.col("vid"), F.lit(0).alias("dist")))
     frontier = seen
     for step in range(1, max_rounds + 1):
         nxt = (frontier.join(adj, frontier.vid == adj.v).select("origin", F.col("n").alias("vid")).distinct()
                .join(seen.select("origin", "vid"), ["origin", "vid"], "left_anti")
                .withColumn("dist", F.lit(step)))
-        nxt = _pin(nxt)
+        nxt = materialize(nxt)
         if nxt.isEmpty():
             adj.unpersist()
             return seen
-        seen = _pin(seen.unionByName(nxt))
+        seen = materialize(seen.unionByName(nxt))
         frontier = nxt
     raise NotConverged("breadth-first search did not finish")

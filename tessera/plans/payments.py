@@ -392,7 +392,7 @@ def spectral_payment_communities(spark: SparkSession, data_dir: str, k: int = 5,
         y = (deg.join(x, "vid").join(nb, "vid", "left")
              .select("vid", F.array(*[(F.lit(c) - F.col("d")) * F.col("x")[j] + F.coalesce(F.col(f"s{j}"), F.lit(0.0))
                                       for j in range(k)]).alias("x")))
-        y = I._pin(y)
+        y = I.materialize(y)
         gram = y.agg(*[F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"g{i}_{j}")
                        for i in range(k) for j in range(k)]).first()
         g = np.array([[gram[f"g{i}_{j}"] for j in range(k)] for i in range(k)])

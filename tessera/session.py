@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -43,11 +44,14 @@ def build_session(master: str | None = None, app: str = "tessera", shuffle_parti
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster names it; only when it is unset (a local run or a test) a private temporary folder is
-    created and registered, so that checkpoints and job outputs always land in one known place.
+    The cluster names it. Only a session whose driver and executors are one process may leave it unset; a
+    private temporary folder is then created and registered. Elsewhere executors would write to their own disks,
+    so an unset folder is an error.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not path:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="tessera-")
         spark.conf.set(CHECKPOINT_CONF, path)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
