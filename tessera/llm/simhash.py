@@ -166,8 +166,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     distinct = rows.groupBy("fp").agg(F.min("doc").alias("rep"))
     placed = (distinct.select("fp", "rep", F.explode(_at_anchors(F.col("fp"), max_bits)).alias("p"))
               .select("p.anchor", "fp", "rep", "p.home"))
-    links = (placed.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInPandas(_link_anchors(max_bits), "src long, dst long").distinct())
+    links = materialize(placed.repartition("anchor").sortWithinPartitions("anchor")
+                        .mapInPandas(_link_anchors(max_bits), "src long, dst long").distinct())
     joined = connected_components(links).select(F.col("vid").alias("rep"), "component")
     classes = distinct.join(joined, "rep", "left").select("fp", F.coalesce("component", "rep").alias("component_id"))
     return rows.join(classes, "fp").select(F.col("doc").alias(key), "fp", "component_id")

@@ -323,19 +323,30 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     """
     if length < ANCHOR:
         raise ValueError(f"length must be {ANCHOR} or more")
-    rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    every = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    rows = every.filter("doc is not null")
+    # a copy of a whole text goes as a whole, so only the first of its kind takes part in the search
+    digests = rows.select("doc", F.sha2("text", 256).alias("digest"))
+    copies = (digests.join(digests.groupBy("digest").agg(F.min("doc").alias("first")), "digest").filter("first < doc")
+              .select("doc").distinct().withColumn("copy", F.lit(True)))
+    rows = rows.join(copies, "doc", "left")
+    firsts = rows.filter("copy is null")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = rows.filter("doc is not null").mapInPandas(
+    listed = firsts.select("doc", "text").mapInPandas(
         _list_anchors(length, buckets), "bucket long, known boolean, anchors binary, docs binary")
     shared = (listed.repartition("bucket").sortWithinPartitions("bucket")
               .mapInPandas(_shared_anchors, "doc long, anchor long")
               .groupBy("doc").agg(F.collect_list("anchor").alias("anchors")))
-    runs = rows.join(shared, "doc", "left").mapInPandas(
+    runs = firsts.join(shared, "doc", "left").select("doc", "text", "anchors").mapInPandas(
         _cut_runs(length), "doc long, lo long, hi long, anchor long, run binary")
     spans = (runs.repartition("anchor").sortWithinPartitions("anchor")
              .mapInPandas(_sort_runs(length), "doc long, lo long, hi long")
              .groupBy("doc").agg(F.collect_list(F.struct("lo", "hi")).alias("spans")))
-    return rows.join(spans, "doc", "left").mapInPandas(
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("lo"), F.octet_length("text").cast("long").alias("hi")))
+    found = rows.join(spans, "doc", "left").select("doc", "text", F.when(
+        F.col("copy") & (F.octet_length("text") >= length), whole).otherwise(F.col("spans")).alias("spans"))
+    without = every.filter("doc is null").withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType))
+    return found.unionByName(without).mapInPandas(
         _drop_spans, "doc long, n_bytes long, removed array<struct<lo:long,hi:long>>, kept binary"
     ).withColumnRenamed("doc", key)
 
