@@ -161,7 +161,7 @@ def _list_anchors(length: int, buckets: int):
     """For each batch: its anchors with one document each, packed by bucket, and those it finds shared by itself."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            text, _, _, anchor = anchored_runs(_encode(b["text"]), length)
+            text, _, _, anchor = anchored_runs(_encode(b["body"]), length)
             doc = b["doc"].to_numpy()[text]
             order = np.lexsort((doc, anchor))
             anchor, doc = anchor[order], doc[order]
@@ -230,7 +230,7 @@ def _cut_runs(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             b = b[b["anchors"].notna()]
-            texts = _encode(b["text"])
+            texts = _encode(b["body"])
             text, start, n, anchor = anchored_runs(texts, length)
             if not len(text):
                 continue
@@ -300,7 +300,7 @@ def _sort_runs(length: int):
 def _drop_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         rows = []
-        for doc, text, spans in zip(b["doc"], _encode(b["text"]), b["spans"]):
+        for doc, text, spans in zip(b["doc"], _encode(b["body"]), b["spans"]):
             kept, out, at = [], [], 0
             for lo, hi in sorted((s["lo"], s["hi"]) for s in spans) if spans is not None else ():
                 if out and lo <= at:
@@ -323,28 +323,29 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     """
     if length < ANCHOR:
         raise ValueError(f"length must be {ANCHOR} or more")
-    every = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    every = docs.select(F.col(key).alias("doc"), F.col(text).alias("body"))
+    # under a new name in every branch, so that all of them read the text from one shuffle
     rows = every.filter("doc is not null")
     # a copy of a whole text goes as a whole, so only the first of its kind takes part in the search
-    digests = rows.select("doc", F.sha2("text", 256).alias("digest"))
+    digests = rows.select("doc", F.sha2("body", 256).alias("digest"))
     copies = (digests.join(digests.groupBy("digest").agg(F.min("doc").alias("first")), "digest").filter("first < doc")
               .select("doc").distinct().withColumn("copy", F.lit(True)))
     rows = rows.join(copies, "doc", "left")
     firsts = rows.filter("copy is null")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = firsts.select("doc", "text").mapInPandas(
+    listed = firsts.select("doc", "body").mapInPandas(
         _list_anchors(length, buckets), "bucket long, known boolean, anchors binary, docs binary")
     shared = (listed.repartition("bucket").sortWithinPartitions("bucket")
               .mapInPandas(_shared_anchors, "doc long, anchor long")
               .groupBy("doc").agg(F.collect_list("anchor").alias("anchors")))
-    runs = firsts.join(shared, "doc", "left").select("doc", "text", "anchors").mapInPandas(
+    runs = firsts.join(shared, "doc", "left").select("doc", "body", "anchors").mapInPandas(
         _cut_runs(length), "doc long, lo long, hi long, anchor long, run binary")
     spans = (runs.repartition("anchor").sortWithinPartitions("anchor")
              .mapInPandas(_sort_runs(length), "doc long, lo long, hi long")
              .groupBy("doc").agg(F.collect_list(F.struct("lo", "hi")).alias("spans")))
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("lo"), F.octet_length("text").cast("long").alias("hi")))
-    found = rows.join(spans, "doc", "left").select("doc", "text", F.when(
-        F.col("copy") & (F.octet_length("text") >= length), whole).otherwise(F.col("spans")).alias("spans"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("lo"), F.octet_length("body").cast("long").alias("hi")))
+    found = rows.join(spans, "doc", "left").select("doc", "body", F.when(
+        F.col("copy") & (F.octet_length("body") >= length), whole).otherwise(F.col("spans")).alias("spans"))
     without = every.filter("doc is null").withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType))
     return found.unionByName(without).mapInPandas(
         _drop_spans, "doc long, n_bytes long, removed array<struct<lo:long,hi:long>>, kept binary"
