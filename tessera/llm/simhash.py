@@ -97,7 +97,7 @@ def _places(block: int, value: Column, flips: Column, home: Column) -> Column:
                                                  (m == home).alias("home")))
 
 
-def _forest(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+def merge_links(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Merge the links ``a[i] - b[i]`` into ``label``, where each member points to the smallest of its set."""
     while len(a):
         x, y = label[a], label[b]
@@ -127,7 +127,7 @@ def _link_anchors(max_bits: int):
             a = np.repeat(homes[at:upto], n)
             b = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[group[at:upto]], n)
             near = np.bitwise_count(fp[a] ^ fp[b]) <= max_bits
-            _forest(label, a[near], b[near])
+            merge_links(label, a[near], b[near])
             at = upto
         linked = np.flatnonzero(rep[label] != rep)
         return pd.DataFrame({"src": rep[linked], "dst": rep[label[linked]]}).drop_duplicates()
