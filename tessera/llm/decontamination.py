@@ -25,7 +25,7 @@ ITEMS_AT_ONCE = 50_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` words, from the words' hashes."""
     n = max(0, len(words) - size + 1)
     h = np.zeros(n, np.uint64)
@@ -70,7 +70,7 @@ class Items:
                 for w in words:
                     self.known[w] = xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) or 1
                 by_size.setdefault(len(words), []).append(
-                    (key, _shingles(np.array([self.known[w] for w in words], np.uint64), shingle)))
+                    (key, shingle_hashes(np.array([self.known[w] for w in words], np.uint64), shingle)))
         self.all = np.unique(np.concatenate([s for own in by_size.values() for _, s in own])) if by_size else np.zeros(0, np.uint64)
         self.sizes = {}
         for size, own in by_size.items():
@@ -82,7 +82,7 @@ class Items:
         """``(item, first word, words, similarity)``: the best window of every item that the text holds."""
         names = WORD.findall(text.lower())
         words = np.array(list(map(self.known.get, names, [0] * len(names))), np.uint64)
-        shingles = _shingles(words, self.shingle)
+        shingles = shingle_hashes(words, self.shingle)
         inside = np.flatnonzero(np.convolve(words != 0, np.ones(self.shingle, int), "valid") == self.shingle) \
             if len(shingles) else np.zeros(0, int)
         hit = np.zeros(len(shingles) + 1, np.int64)
@@ -94,7 +94,7 @@ class Items:
         hits = np.cumsum(hit)
         for i in np.flatnonzero(words == 0):  # words of no item also count in a window's fingerprint
             words[i] = xxhash.xxh64_intdigest(names[i].encode("utf-8", "replace")) or 1
-        shingles = _shingles(words, self.shingle)
+        shingles = shingle_hashes(words, self.shingle)
         best: dict[object, tuple[float, int, int]] = {}
         for size, (keys, counts, index) in self.sizes.items():
             n = size - self.shingle + 1
