@@ -24,25 +24,46 @@ def stable_id(col: Column | str) -> Column:
     return F.conv(reversed_hex, 16, -10).cast("long")
 
 
+LIMB_BITS = 24
+
+
+def _decimal_limbs(digits: Column) -> Column:
+    """A decimal number of any length as 24-bit limbs, the lowest first; zeros may follow the highest."""
+    mask = F.lit((1 << LIMB_BITS) - 1).cast("long")
+    width = (F.ceil(F.length(digits) / 9) * 9).cast("int")
+    groups = F.regexp_extract_all(F.lpad(digits, width, F.lit("0")), F.lit("[0-9]{9}"), F.lit(0))
+
+    def times_and_plus(limbs: Column, group: Column) -> Column:
+        start = F.struct(group.cast("long").alias("carry"), F.array().cast("array<bigint>").alias("out"))
+
+        def step(state: Column, limb: Column) -> Column:
+            total = limb * F.lit(10 ** 9) + state["carry"]
+            return F.struct(F.shiftright(total, LIMB_BITS).alias("carry"),
+                            F.concat(state["out"], F.array(total.bitwiseAND(mask))).alias("out"))
+
+        done = lambda s: F.concat(s["out"], F.array(s["carry"].bitwiseAND(mask), F.shiftright(s["carry"], LIMB_BITS)))
+        return F.aggregate(limbs, start, step, done)
+
+    return F.aggregate(groups, F.array().cast("array<bigint>"), times_and_plus)
+
+
 def restore_phone(col: Column | str, key: int) -> Column:
     """Undo the phone obfuscation used in order messages.
 
     Up to 11 characters pass through. Longer values keep their first 3 and last 4 characters; the digits in
-    between are a decimal number that, XOR ``key``, is the big-endian byte string of the original middle text.
-    A blank value or a middle that is not a decimal number within 64 bits gives NULL.
+    between are a decimal number of any length that, XOR ``key`` (below 2^24), is the big-endian byte string of the
+    original middle text. A blank value, a middle that is not a decimal number, or one whose bytes are not text gives
+    NULL.
     """
     c = F.trim(_c(col))
     n = F.length(c)
-    mid_text = F.substring(c, F.lit(4), n - F.lit(7))
-    value = F.when(mid_text.rlike(r"^[0-9]{1,19}$"), mid_text.try_cast("long"))
-    xored = value.bitwiseXOR(F.lit(key))
-    hexed = F.hex(xored)
-    hexed = F.when(F.length(hexed) % 2 == 1, F.concat(F.lit("0"), hexed)).otherwise(hexed)
-    restored = F.concat(F.substring(c, 1, 3), F.decode(F.unhex(hexed), "UTF-8"), F.substring(c, -4, 4))
-    return (F.when(c.isNull() | (c == ""), F.lit(None).cast("string"))
-            .when(n <= 11, c)
-            .when(value.isNull() | (xored < 0), F.lit(None).cast("string"))
-            .otherwise(restored))
+    middle = F.substring(c, F.lit(4), n - F.lit(7))
+    limbs = _decimal_limbs(F.when(middle.rlike("^[0-9]+$"), middle))
+    mixed = F.transform(limbs, lambda x, i: F.when(i == 0, x.bitwiseXOR(F.lit(key))).otherwise(x))
+    hexed = F.array_join(F.transform(F.reverse(mixed), lambda x: F.lpad(F.hex(x), LIMB_BITS // 4, "0")), "")
+    text = F.try_validate_utf8(F.unhex(F.regexp_replace(hexed, "^(00)+(?=..)", "")).cast("string"))
+    return (F.when(c.isNull() | (c == ""), F.lit(None).cast("string")).when(n <= 11, c)
+            .otherwise(F.concat(F.substring(c, 1, 3), text, F.substring(c, -4, 4))))
 
 
 def parse_local_timestamp(col: Column | str) -> Column:

@@ -46,11 +46,6 @@ def global_row_number(df: DataFrame, order: list[str], out: str = "row_number")
             .drop("_mid", "_part", "_pos", "_off"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after measuring that ``df`` has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
                   left_out: str, right_out: str) -> DataFrame:
     """Per key found on either side, both value lists (sorted, repeats kept); an absent side gives []."""

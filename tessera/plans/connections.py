@@ -374,7 +374,8 @@ def normal_traffic_boosted(spark: SparkSession, data_dir: str, rounds: int = 100
     train, test = df.randomSplit([0.8, 0.2], seed=SEED)
     ci = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     asm = VectorAssembler(inputCols=[f"{c}_i" for c in CATEGORICAL] + cols, outputCol="features")
-    gbt = GBTClassifier(labelCol="y", maxIter=rounds, maxDepth=depth, seed=SEED, maxBins=128)
+    most = max(df.agg(*[F.count_distinct(c) for c in CATEGORICAL]).first())
+    gbt = GBTClassifier(labelCol="y", maxIter=rounds, maxDepth=depth, seed=SEED, maxBins=max(128, most + 1))
     model = Pipeline(stages=[ci, asm, gbt]).fit(train)
     p = model.transform(test).persist()
     auc = BinaryClassificationEvaluator(labelCol="y", rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(p)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import job_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_path
 from tessera.streaming.jobs import BusSource, LinkJob, deduplicated, read_ledger, read_links, run_link_stream
 from tessera.streaming.messages import decode, identifier_sets, rejects
 
@@ -14,8 +14,10 @@ BUS_TABLE = "risk_messages"
 
 
 def bus_files(data_dir: str, max_files_per_trigger: int = 1) -> BusSource:
-    """The bus table of a data folder as a file-backed stream source."""
-    return BusSource(path=data_dir, glob=f"{BUS_TABLE}.parquet", max_files_per_trigger=max_files_per_trigger)
+    """The bus table of a data folder, one file or a folder of files, as a stream source."""
+    # as a pattern with one match, since a stream's plain path must be a folder
+    path = table_path(data_dir, BUS_TABLE)
+    return BusSource(path=f"{path[:-1]}[{path[-1]}]", max_files_per_trigger=max_files_per_trigger)
 
 
 def _stream_links(spark: SparkSession, data_dir: str, topics: tuple[str, ...], name: str) -> DataFrame:

@@ -300,13 +300,12 @@ def survival_holdout_accuracy(spark: SparkSession, data_dir: str) -> float:
 
 
 def model_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save and reload the fitted survival model and the unfitted pipeline; score everyone with the reloaded model."""
+    """Save and reload the unfitted survival pipeline, fit it, save and reload the model, and score everyone with it."""
     out_dir = out_dir or job_dir(spark, "round_trip")
     frame = survival_frame(manifest(spark, data_dir))
     train = frame.filter(F.col("survived").isNotNull())
-    pipe = survival_pipeline()
-    pipe.write().overwrite().save(os.path.join(out_dir, "pipeline"))
-    model = pipe.fit(train)
+    survival_pipeline().write().overwrite().save(os.path.join(out_dir, "pipeline"))
+    model = Pipeline.load(os.path.join(out_dir, "pipeline")).fit(train)
     model.write().overwrite().save(os.path.join(out_dir, "model"))
     reloaded = PipelineModel.load(os.path.join(out_dir, "model"))
     return _score(reloaded, frame).drop("survived")

@@ -147,7 +147,7 @@ def run_link_stream(spark: SparkSession, source: BusSource, job: LinkJob, topics
     """Start (or resume) the link, reject and ledger queries; with ``available_now`` run until the source is
     drained and return, otherwise return the running queries."""
     # keep de-duplication state on local disk (RocksDB) instead of executor memory, unless a provider was chosen
-    if "HDFSBackedStateStoreProvider" in spark.conf.get("spark.sql.streaming.stateStore.providerClass", ""):
+    if "HDFSBackedStateStoreProvider" in spark.conf.get("spark.sql.streaming.stateStore.providerClass"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     records = read_bus(spark, source).filter(F.col("topic").isin(*topics))
     unique = deduplicated(records)
@@ -177,5 +177,7 @@ def run_link_stream(spark: SparkSession, source: BusSource, job: LinkJob, topics
 
 
 def read_links(spark: SparkSession, job: LinkJob) -> DataFrame:
-    """The written links (partition columns folded back into the link schema)."""
-    return spark.read.option("basePath", job.links).parquet(job.links).select(*LINK_COLUMNS)
+    """The written links (partition columns folded back into the link schema); no rows when none were written."""
+    links = all_links(decode(spark.createDataFrame([], BUS_SCHEMA))).select(*LINK_COLUMNS)
+    return (spark.read.schema(links.withColumn("day", F.to_date("event_time")).schema).option("basePath", job.links)
+            .parquet(job.links).select(*LINK_COLUMNS))

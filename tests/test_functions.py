@@ -19,6 +19,25 @@ def test_restore_phone(spark):
     assert got == ["55512340000", "13800001111", None, None, "555abc0000"]
 
 
+def test_restore_phone_of_any_length(spark):
+    # made-up numbers: middles of 2 to 40 bytes, hidden as the job does it, and values that were never hidden
+    key = 7171
+    middles = ["12", "123456789", "1234-5678 ext. 90", "9" * 40, "é" * 9]
+    hidden = ["138" + str(int.from_bytes(m.encode(), "big") ^ key) + "0000" for m in middles]
+    plain = ["8613812345678", "138abc-def0000", "138" + "7" * 500 + "0000"]
+    df = spark.createDataFrame([(h,) for h in hidden + plain], "m string")
+    got = [r[0] for r in df.select(restore_phone("m", key)).collect()]
+    assert got[:5] == ["138" + m + "0000" for m in middles]
+    for text, value in zip(plain, got[5:]):
+        middle = text[3:-4]
+        number = (int(middle) ^ key) if middle.isdigit() else None
+        data = number.to_bytes((number.bit_length() + 7) // 8, "big") if number is not None else b"\xff"
+        try:
+            assert value == text[:3] + data.decode() + text[-4:]
+        except UnicodeDecodeError:
+            assert value is None
+
+
 def test_local_timestamps(spark):
     df = spark.createDataFrame([("20-10月-16 03.25.15.000000 下午",), ("01-1月-20 12.00.00.000000 上午",),
                                 ("01-1月-20 12.30.00.000000 下午",), ("garbage",)], "t string")

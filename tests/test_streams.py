@@ -65,3 +65,19 @@ def test_restarted_stream_equals_batch(spark, data_dir):
     ledger = {(r.topic, r.kpartition): r for r in read_ledger(spark, job.ledger).collect()}
     truth = raw.groupBy("topic", "kpartition").agg(F.countDistinct("koffset").alias("n"), F.max("koffset").alias("m")).collect()
     assert {(r.topic, r.kpartition): (r.n, r.m + 1) for r in truth} == {k: (v.records, v.next_offset) for k, v in ledger.items()}
+
+
+def test_bus_table_as_file_or_folder(spark, tmp_path):
+    from tessera.plans.messages import login_identity_links, message_offset_ledger
+
+    records = _records(spark)
+    folder, single, quiet = (str(tmp_path / n) for n in ("folder", "single", "quiet"))
+    records.repartition(3).write.parquet(f"{folder}/risk_messages.parquet")
+    os.makedirs(single)
+    records.toPandas().to_parquet(f"{single}/risk_messages.parquet", coerce_timestamps="us")
+    records.filter("topic = 'order'").write.parquet(f"{quiet}/risk_messages.parquet")
+    links = lambda d: sorted(map(str, login_identity_links(spark, d).collect()))
+    assert links(folder) == links(single) != []
+    assert links(quiet) == []
+    assert message_offset_ledger(spark, folder).agg(F.sum("records")).first()[0] == 8
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
