@@ -22,7 +22,7 @@ from tessera.operators.iterative import materialize
 from tessera.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 RANKED_TOGETHER = 100_000
 #: Anything outside Latin text in composed form: other scripts, marks, fractions, letters with context-bound case,
 #: and separators that only Python takes for white space.
@@ -93,7 +93,7 @@ class WordTokenizer:
 
 @cache
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One for each Python worker, which keeps its table of words from task to task."""
+    """One for each Python worker, which keeps the vocabulary from task to task."""
     return WordTokenizer(path)
 
 
@@ -116,6 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                 rows += [(k, i, at // 4, len(ids[at:at + step]) // 4, ids[at:at + step])
                          for i, at in enumerate(range(0, len(ids), step))]
             yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids"])
+        tokens.known.clear()  # the worker may go on to tasks that need the memory
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

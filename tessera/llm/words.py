@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 #: Runs of letters.
 WORD = re.compile(r"[^\W\d_]+")
-MOST_WORDS = 500_000
+MOST_WORDS = 300_000
 
 
 class WordTable:
