@@ -128,11 +128,11 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch: float = SWITC
         for b in batches:
             texts = [t if isinstance(t, str) else "" for t in b["text"]]
             rows = []
-            words = [WORD.findall(t) for t in texts]
-            for lo, hi in in_chunks(words):
-                scores = table.look_up([w for ws in words[lo:hi] for w in ws]).astype(np.float64)
+            for lo, hi in in_chunks(texts):
+                words = [WORD.findall(t) for t in texts[lo:hi]]
+                scores = table.look_up([w for ws in words for w in ws]).astype(np.float64)
                 at = 0
-                for text_, ws in zip(texts[lo:hi], words[lo:hi]):
+                for text_, ws in zip(texts[lo:hi], words):
                     own = scores[at:at + len(ws)]
                     at += len(ws)
                     if not ws or not names:

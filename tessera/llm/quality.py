@@ -78,13 +78,13 @@ class GradeModel:
 
     def reach(self, texts: list[str], table: WordTable) -> np.ndarray:
         """For each text the probabilities of grade 1 or more, 2 or more, and so on."""
-        tokens = [t.split() for t in texts]
         z = np.zeros(len(texts))
-        for lo, hi in in_chunks(tokens):
-            size = np.array([len(t) for t in tokens[lo:hi]])
+        for lo, hi in in_chunks(texts):
+            tokens = [t.split() for t in texts[lo:hi]]
+            size = np.array([len(t) for t in tokens])
             some = np.flatnonzero(size)
             if len(some):
-                sums = np.concatenate([[0], np.cumsum(table.look_up([w for t in tokens[lo:hi] for w in t])[:, 0], dtype=float)])
+                sums = np.concatenate([[0], np.cumsum(table.look_up([w for t in tokens for w in t])[:, 0], dtype=float)])
                 ends = np.cumsum(size[some])
                 z[lo + some] = (sums[ends] - sums[ends - size[some]]) / np.sqrt(size[some])
         return _sigmoid(z[:, None] - self.cuts)

@@ -44,8 +44,11 @@ class WordTable:
         return self.rows[np.array(at, np.int64)]
 
 
-def in_chunks(texts: list[list[str]], most: int = 100_000):
-    """Slices of a list of texts' words with about ``most`` words each, at least one text."""
+def in_chunks(texts: list, most: int = 600_000):
+    """Slices of a list of texts with about ``most`` characters each, at least one text.
+
+    Words take many times the memory of their text, so a batch is never split into words as a whole.
+    """
     at = 0
     while at < len(texts):
         upto, size = at, 0
