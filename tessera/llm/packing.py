@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.words import release_memory
 from tessera.operators.iterative import materialize
 from tessera.sources.tables import read_table
 
@@ -116,7 +117,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                 rows += [(k, i, at // 4, len(ids[at:at + step]) // 4, ids[at:at + step])
                          for i, at in enumerate(range(0, len(ids), step))]
             yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids"])
-        tokens.known.clear()  # the worker may go on to tasks that need the memory
+        tokens.known.clear()
+        release_memory()
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

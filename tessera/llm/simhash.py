@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.words import release_memory
 from tessera.operators.iterative import connected_components, materialize
 from tessera.sources.tables import read_table
 
@@ -52,6 +53,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, key: str = "doc_id", text:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"key": b["key"], "fp": [fingerprint(t, shingle_words) for t in b["text"]]})
+        release_memory()
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,14 @@ def in_chunks(texts: list, most: int = 600_000):
         at = upto
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Python workers stay alive between tasks, and would otherwise hold on to it
+    while tasks of other stages run beside them."""
+    pyarrow.default_memory_pool().release_unused()
+    if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def is_held_out(key: str, folds: int = 5) -> Column:
     """Whether a row is kept from learning: CRC-32 of its key as text, modulo ``folds``, is zero."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds == 0
