@@ -7,17 +7,20 @@ A vertex's type is the first two decimal digits of its id: 11 account, 12 phone,
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.functions.identity import fingerprint, stable_id
 from tessera.operators.graph import (adjacency, degrees, endpoints, expand, ego_network, subgraph, triplets,
                                      two_hop_pairs, vertex_type)
-from tessera.operators.iterative import connected_components
+from tessera.operators.iterative import connected_components, materialize
 from tessera.operators.relational import strip, top_k
 from tessera.operators.skew import salted_join
 from tessera.session import job_dir, shared_dir
+from tessera.sources.files import read_rows, split_rejects
 from tessera.sources.sinks import overwrite_table, publish_messages, write_lines
 from tessera.sources.tables import read_table
 
@@ -359,6 +362,19 @@ def link_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return lines
 
 
+def reload_links(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Typed links from the delivered files in the folders ``tsv``, ``csv`` and ``json`` of ``folder``.
+
+    Lines that do not fit the schema give no link; their format and raw text go to ``rejects`` beside the files.
+    """
+    found = []
+    for kind in ("tsv", "csv", "json"):
+        # parsed once, with all columns: a reader that skips columns would not see what is wrong with them
+        rows = materialize(read_rows(spark, os.path.join(folder, kind), kind, schema))
+        found.append(split_rejects(rows, os.path.join(folder, "rejects"), kind).select(F.lit(kind).alias("format"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def account_source_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, its distinct non-empty link sources sorted and joined by '|'."""
     e = _edges(spark, data_dir)

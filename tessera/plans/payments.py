@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from tessera.operators import graph as G
 from tessera.operators import iterative as I
 from tessera.operators.relational import cogroup_lists, global_row_number, top_k
+from tessera.session import job_dir
+from tessera.sources.files import read_edge_list, write_edge_list
 from tessera.sources.tables import read_table
 
 
@@ -366,6 +370,72 @@ def sampled_path_lengths(spark: SparkSession, data_dir: str, fraction: float = 0
                                                             "max_length")])
 
 
+# ---------------------------------------------------------------- balances and snapshots
+
+def account_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and day with payments: paid, received, and the balance carried up to the end of that day.
+
+    Payments are summed by account and day before anything else, so a busy account brings one row for each day to the
+    running sum. An account without payments keeps one row with its balance.
+    """
+    amount = F.coalesce("amount", F.lit(0))
+    sides = F.array(F.struct(F.col("src").alias("account_id"), amount.alias("paid"), F.lit(0).cast("long").alias("received")),
+                    F.struct(F.col("dst").alias("account_id"), F.lit(0).cast("long").alias("paid"), amount.alias("received")))
+    days = (_transfers(spark, data_dir).select("day", F.explode(sides).alias("s")).groupBy("s.account_id", "day")
+            .agg(F.sum("s.paid").alias("paid"), F.sum("s.received").alias("received")))
+    upto = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    moved = days.withColumn("moved", F.sum(F.col("received") - F.col("paid")).over(upto))
+    accounts = _accounts(spark, data_dir).groupBy("account_id").agg(F.min("balance").alias("balance"))
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    return accounts.join(moved, "account_id", "left").select(
+        "account_id", "day", zero("paid").alias("paid"), zero("received").alias("received"),
+        (F.col("balance") + zero("moved")).alias("closing"))
+
+
+ACCOUNT_DAILY_LEDGER_SQL = """
+WITH s AS (SELECT src AS account_id, day, coalesce(amount, 0) AS paid, 0 AS received FROM transfers
+           UNION ALL SELECT dst, day, 0, coalesce(amount, 0) FROM transfers),
+d AS (SELECT account_id, day, sum(paid) AS paid, sum(received) AS received FROM s GROUP BY ALL),
+a AS (SELECT account_id, min(balance) AS balance FROM accounts GROUP BY account_id)
+SELECT a.account_id, d.day, CAST(coalesce(d.paid, 0) AS BIGINT) AS paid, CAST(coalesce(d.received, 0) AS BIGINT) AS received,
+       CAST(a.balance + coalesce((SELECT sum(e.received - e.paid) FROM d e WHERE e.account_id = a.account_id
+                                  AND (e.day <= d.day OR e.day IS NULL)), 0) AS BIGINT) AS closing
+FROM a LEFT JOIN d ON a.account_id = d.account_id
+"""
+
+
+def compare_edge_lists(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every directed pair of two edge lists with its links in each, and whether the old one knows its ends."""
+    links = old.withColumn("is_old", F.lit(1)).unionByName(new.withColumn("is_old", F.lit(0)))
+    pairs = links.groupBy("src", "dst").agg(F.sum("is_old").alias("old_links"), F.sum(1 - F.col("is_old")).alias("new_links"))
+    known = G.endpoints(old)
+    for side in ("src", "dst"):
+        pairs = pairs.join(known.select(F.col("vid").alias(side), F.lit(True).alias(f"{side}_known")), side, "left")
+    status = F.when(F.col("new_links") == 0, "gone").when(F.col("old_links") == 0, "new").otherwise("kept")
+    return pairs.select("src", "dst", status.alias("status"), "old_links", "new_links",
+                        *[F.coalesce(f"{s}_known", F.lit(False)).alias(f"{s}_known") for s in ("src", "dst")])
+
+
+def payment_graph_changes(spark: SparkSession, data_dir: str, split_day: str = "2026-03-16") -> DataFrame:
+    """Payment relations kept, gone and new between two snapshots, which are delivered as edge-list files."""
+    folder = job_dir(spark, "payment_graph_changes")
+    before = F.coalesce(F.col("day") < F.lit(split_day).cast("date"), F.lit(False))
+    for name, rows in (("old", before), ("new", ~before)):
+        write_edge_list(_transfers(spark, data_dir).filter(rows), os.path.join(folder, name))
+    return compare_edge_lists(*[read_edge_list(spark, os.path.join(folder, name)) for name in ("old", "new")])
+
+
+PAYMENT_GRAPH_CHANGES_SQL = """
+WITH t AS (SELECT src, dst, coalesce(day < DATE '2026-03-16', false) AS is_old FROM transfers),
+k AS (SELECT src AS vid FROM t WHERE is_old UNION SELECT dst FROM t WHERE is_old),
+p AS (SELECT src, dst, count(*) FILTER (WHERE is_old) AS old_links, count(*) FILTER (WHERE NOT is_old) AS new_links
+      FROM t GROUP BY ALL)
+SELECT src, dst, CASE WHEN new_links = 0 THEN 'gone' WHEN old_links = 0 THEN 'new' ELSE 'kept' END AS status,
+       old_links, new_links, EXISTS (SELECT 1 FROM k WHERE vid = src) AS src_known,
+       EXISTS (SELECT 1 FROM k WHERE vid = dst) AS dst_known FROM p
+"""
+
+
 # ---------------------------------------------------------------- spectral communities
 
 def spectral_payment_communities(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 30,
