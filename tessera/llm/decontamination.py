@@ -98,21 +98,22 @@ class Items:
         best: dict[object, tuple[float, int, int]] = {}
         for size, (keys, counts, index) in self.sizes.items():
             n = size - self.shingle + 1
-            # two windows of n shingles with similarity s share 2ns / (1 + s) of them at least
-            need = 2 * n * self.similarity / (1 + self.similarity) - 1e-9
-            first = np.flatnonzero(hits[n:] - hits[:-n] >= need) if len(shingles) >= n else ()
+            m = min(n, len(shingles))  # a text shorter than the item is one window
+            # windows of m and n shingles with similarity s share (m + n)s / (1 + s) of them at least
+            need = (m + n) * self.similarity / (1 + self.similarity) - 1e-9
+            first = np.flatnonzero(hits[m:] - hits[:-m] >= need)
             if not len(first):
                 continue
             lo = first[0]
-            prints = _simhashes(shingles[lo:first[-1] + n], first - lo, n)
+            prints = _simhashes(shingles[lo:first[-1] + m], first - lo, m)
             for at, fingerprint in zip(first.tolist(), prints):
                 near = index.near(fingerprint)
-                own = Counter(shingles[at:at + n].tolist()) if len(near) else None
+                own = Counter(shingles[at:at + m].tolist()) if len(near) else None
                 for i in near:
                     common = (own & counts[i]).total()
-                    alike = common / (2 * n - common)
+                    alike = common / (m + n - common)
                     if alike >= self.similarity and (alike, -at) > best.get(keys[i], (0.0, 0, 0))[:2]:
-                        best[keys[i]] = (alike, -at, size)
+                        best[keys[i]] = (alike, -at, m + self.shingle - 1)
         return [(k, -at, size, alike) for k, (alike, at, size) in best.items()]
 
 
@@ -121,7 +122,7 @@ def find_items(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity:
     """``(<key>, item, word_start, n_words, similarity)``: one row for each document and item that it holds.
 
     A document holds an item when one of its windows of as many words as the item has this similarity: common shingles
-    over all shingles, repeats weighing as often as they occur. Case and punctuation do not count. Null texts and items
+    over all shingles, repeats weighing as often as they occur. A document of fewer words is compared as a whole. Case and punctuation do not count. Null texts and items
     of fewer words than a shingle match nothing. Items that occur twice are reported under each of their keys. The
     items are looked for in blocks of about ``ITEMS_AT_ONCE``, so no machine holds more than that.
     """

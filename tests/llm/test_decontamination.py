@@ -16,7 +16,7 @@ def plain(docs, items, k=5):
             if len(own) < k:
                 continue
             want = grams(own)
-            for at in range(len(words) - len(own) + 1):
+            for at in range(max(1, len(words) - len(own) + 1)):
                 have = grams(words[at:at + len(own)])
                 alike = (have & want).total() / (have | want).total()
                 if alike >= 0.8:
@@ -40,6 +40,7 @@ def test_matches_equal_brute_force(spark, monkeypatch):
                 passage[at:at + 1] = prose(rng.randrange(0, 3))
             words += passage + prose(rng.randrange(0, 20))
         docs.append((i, " ".join(words)))
+    docs += [(i + 120, " ".join(items[i][1].split()[i % 2:][:-1])) for i in range(25)]
     want = plain(docs, items)
     table = spark.createDataFrame([(i, t, 1.0) for i, t in docs], "doc_id long, text string, item double")
     wanted = spark.createDataFrame(items, "item_id int, text string")
@@ -48,3 +49,10 @@ def test_matches_equal_brute_force(spark, monkeypatch):
         got = {(r.doc_id, r["item"]): r.similarity for r in find_items(table, wanted).collect()}
         assert got == want and len(want) > 60
     assert find_items(table, wanted.limit(0)).count() == 0 == find_items(table.limit(0), wanted).count()
+
+
+def test_item_with_a_word_missing_is_found_in_a_shorter_text(spark):
+    words = ["w%d" % i for i in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(words[:-1])), (2, " ".join(words[:40]))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id int, text string")
+    assert [tuple(r) for r in find_items(docs, items).collect()] == [(1, 7, 0, 59, 55 / 56)]
