@@ -5,6 +5,9 @@ sorted would multiply the text, so sorting is dealt out by anchors. The anchor o
 hash among its 20-byte substrings; equal strings have equal anchors, and neighbouring strings mostly share theirs, so a
 document falls into short runs with one anchor each. Only runs whose anchor occurs in several documents travel, and of
 equal runs only one for each batch. Each task then sorts the suffixes of its runs, one bucket at a time.
+
+The runs of an anchor that very many documents hold would not fit one task, as they differ at the edges of the common
+passage. They are taken apart: each of their strings travels as a digest and meets only strings equal to it.
 """
 
 from __future__ import annotations
@@ -16,12 +19,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.words import in_chunks
 from tessera.sources.tables import read_table
 
 ANCHOR = 20
 BLOCK = 1 << 20
 SORTED_BYTES = 1 << 23
 BUCKET = 1 << 20
+#: An anchor listed more often than this has its runs taken apart; fewer runs stay within about ``SORTED_BYTES``.
+FREQUENT = 1 << 16
 #: Any two residues of the period can both be moved into the cover by one shift below the period.
 PERIOD, COVER = 7, (0, 1, 3)
 SHIFT = [[next(d for d in range(PERIOD) if (r + d) % PERIOD in COVER and (s + d) % PERIOD in COVER)
@@ -180,8 +186,11 @@ def _list_anchors(length: int, buckets: int):
     return run
 
 
-def _shared_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``(doc, anchor)`` for anchors that several batches list, and those known to be shared. Rows come by bucket."""
+def _shared_anchors(most: int):
+    """``(doc, anchor, frequent)`` for anchors that several batches list, and those known to be shared.
+
+    Rows come by bucket, so all that list an anchor are seen together. ``frequent`` tells whether they are over ``most``.
+    """
     def resolve(rows: pd.DataFrame) -> pd.DataFrame:
         known = rows["known"].to_numpy()
         read = lambda column, kind, which: np.frombuffer(b"".join(rows[column][which]), kind)
@@ -189,19 +198,24 @@ def _shared_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         order = np.argsort(anchor, kind="stable")
         first = np.append(_groups(anchor[order]), len(anchor))
         order = order[np.repeat(np.diff(first) > 1, np.diff(first))] if len(anchor) else order
-        return pd.DataFrame({"doc": np.concatenate([doc[order], read("docs", np.int64, known)]),
-                             "anchor": np.concatenate([anchor[order], read("anchors", np.int64, known)])})
+        doc = np.concatenate([doc[order], read("docs", np.int64, known)])
+        anchor = np.concatenate([anchor[order], read("anchors", np.int64, known)])
+        _, which, times = np.unique(anchor, return_inverse=True, return_counts=True)
+        return pd.DataFrame({"doc": doc, "anchor": anchor, "frequent": times[which] > most})
 
-    held: list[pd.DataFrame] = []
-    for b in batches:
-        if len(b):
-            last = b["bucket"].to_numpy() == b["bucket"].iloc[-1]
-            if not last.all() or held and held[-1]["bucket"].iloc[-1] != b["bucket"].iloc[-1]:
-                yield resolve(pd.concat([*held, b[~last]], ignore_index=True))
-                held = []
-            held.append(b[last])
-    if held:
-        yield resolve(pd.concat(held, ignore_index=True))
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for b in batches:
+            if len(b):
+                last = b["bucket"].to_numpy() == b["bucket"].iloc[-1]
+                if not last.all() or held and held[-1]["bucket"].iloc[-1] != b["bucket"].iloc[-1]:
+                    yield resolve(pd.concat([*held, b[~last]], ignore_index=True))
+                    held = []
+                held.append(b[last])
+        if held:
+            yield resolve(pd.concat(held, ignore_index=True))
+
+    return run
 
 
 def _merged(doc: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> pd.DataFrame:
@@ -225,6 +239,39 @@ def _first_holders(doc: np.ndarray, run: list[bytes]) -> np.ndarray:
     return doc == np.fromiter(map(least.__getitem__, run), np.int64, len(run))
 
 
+def _digests(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of the ``length`` bytes from each start, 128 bits together."""
+    eights = _eights(data)
+    one, two = np.full(len(starts), ODD), np.full(len(starts), np.uint64(0xD6E8FEB86659FD93))
+    for d in [*range(0, length - 8, 8), length - 8]:
+        own = eights[starts + d]
+        one = (one ^ own) * ODD
+        one ^= one >> np.uint64(32)
+        two = (two + own) * np.uint64(0xC2B2AE3D27D4EB4F)
+        two ^= two >> np.uint64(29)
+    return one, two
+
+
+def _take_apart(doc: np.ndarray, start: np.ndarray, runs: list[bytes], length: int) -> Iterator[pd.DataFrame]:
+    """The strings of runs as digests. Of equal ones the smallest document's goes on; others are repeats."""
+    sizes = np.array([len(r) for r in runs])
+    n = sizes - length + 1
+    row = np.repeat(np.arange(len(runs)), n)
+    inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    one, two = _digests(np.frombuffer(b"".join(runs), np.uint8), (np.cumsum(sizes) - sizes)[row] + inner, length)
+    doc, lo = doc[row], start[row] + inner
+    order = np.lexsort((lo, doc, two, one))
+    doc, lo, one, two = doc[order], lo[order], one[order], two[order]
+    new = np.concatenate([[True], (one[1:] != one[:-1]) | (two[1:] != two[:-1])])
+    first = np.flatnonzero(new)
+    again = doc > doc[first][np.cumsum(new) - 1]
+    done = _merged(doc[again], lo[again], lo[again] + length)
+    yield done.assign(anchor=done["doc"], run=None)
+    own = ~again
+    yield pd.DataFrame({"doc": doc[own], "lo": lo[own], "hi": lo[own] + length, "anchor": one[own].view(np.int64),
+                        "run": [d.tobytes() for d in np.stack([one[own], two[own]], 1)]})
+
+
 def _cut_runs(length: int):
     """The runs with shared anchors. Of equal runs in a batch the smallest document's goes on; others are repeats."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -240,8 +287,14 @@ def _cut_runs(length: int):
             runs = [texts[t][i:j] for t, i, j in zip(text.tolist(), start.tolist(), end.tolist())]
             doc = b["doc"].to_numpy()[text]
             own = _first_holders(doc, runs)
+            frequent = own & np.isin(anchor.view(np.int64), np.concatenate(b["frequent"].to_numpy()))
+            if frequent.any():
+                apart = [runs[i] for i in np.flatnonzero(frequent)]
+                for i, j in in_chunks(apart, BLOCK):
+                    yield from _take_apart(doc[frequent][i:j], start[frequent][i:j], apart[i:j], length)
             done = _merged(doc[~own], start[~own], end[~own])
             yield done.assign(anchor=done["doc"], run=None)
+            own &= ~frequent
             yield pd.DataFrame({"doc": doc[own], "lo": start[own], "hi": end[own], "anchor": anchor[own].view(np.int64),
                                 "run": [runs[i] for i in np.flatnonzero(own)]})
 
@@ -258,6 +311,10 @@ def _sort_runs(length: int):
         runs = rows["run"][~done].tolist()
         own = _first_holders(doc, runs)
         out.append((doc[~own], lo[~own], hi[~own]))
+        # a digest has met all that equal it
+        whole = np.fromiter(map(len, runs), np.int64, len(runs)) == hi - lo
+        doc, lo, hi, anchor, own = doc[whole], lo[whole], hi[whole], anchor[whole], own[whole]
+        runs = [r for r, w in zip(runs, whole) if w]
         # what is left are different runs; only those with a common anchor can hold equal strings
         first = np.append(_groups(anchor), len(anchor))
         left = np.flatnonzero(own & np.repeat(np.diff(first) > 1, np.diff(first))) if len(anchor) else np.zeros(0, int)
@@ -336,9 +393,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     listed = firsts.select("doc", "body").mapInPandas(
         _list_anchors(length, buckets), "bucket long, known boolean, anchors binary, docs binary")
     shared = (listed.repartition("bucket").sortWithinPartitions("bucket")
-              .mapInPandas(_shared_anchors, "doc long, anchor long")
-              .groupBy("doc").agg(F.collect_list("anchor").alias("anchors")))
-    runs = firsts.join(shared, "doc", "left").select("doc", "body", "anchors").mapInPandas(
+              .mapInPandas(_shared_anchors(FREQUENT), "doc long, anchor long, frequent boolean")
+              .groupBy("doc").agg(F.collect_list("anchor").alias("anchors"),
+                                  F.collect_list(F.when(F.col("frequent"), F.col("anchor"))).alias("frequent")))
+    runs = firsts.join(shared, "doc", "left").select("doc", "body", "anchors", "frequent").mapInPandas(
         _cut_runs(length), "doc long, lo long, hi long, anchor long, run binary")
     spans = (runs.repartition("anchor").sortWithinPartitions("anchor")
              .mapInPandas(_sort_runs(length), "doc long, lo long, hi long")

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 
 from tessera.llm import suffixes
 from tessera.llm.suffixes import remove_repeats, repeated_starts
@@ -40,7 +41,21 @@ def test_starts_equal_brute_force(monkeypatch):
             assert repeated_starts(data, starts, owner, length).tolist() == want
 
 
-def test_removal_equals_brute_force(spark):
+def test_no_anchor_gathers_the_runs_of_all_holders():
+    rng = np.random.default_rng(4)
+    passage = "a passage that every one of these documents holds, between words of its own; it is long enough"
+    own = lambda: "".join(map(chr, rng.integers(97, 123, 80)))
+    docs = pd.DataFrame({"doc": range(300), "body": [own() + passage + own() for _ in range(300)]})
+    listed = pd.concat(suffixes._list_anchors(50, 1)(iter([docs[:150], docs[150:]])))
+    shared = pd.concat(suffixes._shared_anchors(20)(iter([listed]))).groupby("doc")
+    docs["anchors"] = shared["anchor"].apply(np.array)
+    docs["frequent"] = shared[["anchor", "frequent"]].apply(lambda g: g["anchor"][g["frequent"]].to_numpy())
+    sent = pd.concat(suffixes._cut_runs(50)(iter([docs[:150], docs[150:]])))
+    sent = sent[sent["run"].notna()]
+    assert sent["doc"].nunique() == 300 and sent.groupby("anchor").size().max() <= 20
+
+
+def test_removal_equals_brute_force(spark, monkeypatch):
     rng = random.Random(9)
     word = lambda: "".join(rng.choice("abcdé ü") for _ in range(rng.randrange(1, 8)))
     prose = lambda n: " ".join(word() for _ in range(n))
@@ -53,7 +68,8 @@ def test_removal_equals_brute_force(spark):
         rows.append((i, "".join(parts)))
     rows += [(i + 150, rows[i][1]) for i in range(0, 60)]
     rng.shuffle(rows)
-    for length in (20, 50):
+    for length, frequent in ((20, 1 << 16), (50, 1 << 16), (20, 3), (50, 3)):
+        monkeypatch.setattr(suffixes, "FREQUENT", frequent)
         want = plain(rows, length)
         docs = spark.createDataFrame([(i, t, b"own") for i, t in rows], "doc_id long, text string, run binary")
         got = remove_repeats(docs.repartition(5), length).collect()
