@@ -7,6 +7,8 @@ round limit is reached. Only bounded values (a change count, a maximum delta) re
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -245,3 +247,75 @@ def multi_source_hops(edges: DataFrame, sources: DataFrame, max_rounds: int = 10
         seen = materialize(seen.unionByName(nxt))
         frontier = nxt
     raise NotConverged("breadth-first search did not finish")
+
+
+def laplacian_eigenvectors(adj: DataFrame, k: int, tol: float = 1e-3, max_rounds: int = 200, degree: int = 20,
+                           seed: int = 11) -> DataFrame:
+    """``(vid, x)``: the entries of the ``k`` smallest eigenvectors of the Laplacian of symmetric links ``(v, n)``.
+
+    A block of ``2k`` vectors goes through Chebyshev polynomials of the Laplacian, which damp all above the block's
+    largest eigenvalue estimate; each degree is one edge join. Only Gram matrices of the block reach the driver. It ends
+    when every ``|Lx - ax|`` is at most ``tol``, so each estimate ``a`` is that close to an eigenvalue.
+    """
+    deg = adj.groupBy(F.col("v").alias("vid")).agg(F.count(F.lit(1)).cast("double").alias("d")).persist()
+    size, most = deg.agg(F.count(F.lit(1)), F.max("d")).first()
+    m, high = min(2 * k, size), 2.0 * (most or 0.0) + 1.0
+
+    def step(state: DataFrame, scale: float, shift: float, back: float) -> DataFrame:
+        """``scale * (L - shift) x - back * p``, with ``x`` as the new ``p``."""
+        sums = (adj.join(state.select(F.col("vid").alias("n"), "x"), "n").groupBy(F.col("v").alias("vid"))
+                .agg(*[F.sum(F.col("x")[j]).alias(f"s{j}") for j in range(m)])
+                .select("vid", F.array(*[f"s{j}" for j in range(m)]).alias("s")))
+        new = F.transform(F.arrays_zip("x", "s", "p"), lambda t: F.lit(scale) * (
+            (F.col("d") - F.lit(shift)) * t["x"] - t["s"]) - F.lit(back) * t["p"])
+        return state.join(deg, "vid").join(sums, "vid").select("vid", F.col("x").alias("p"), new.alias("x"))
+
+    def gram(batches):
+        total = np.zeros((2 * m, 2 * m))
+        for b in batches:
+            if len(b):
+                both = np.hstack([np.stack(b["p"]), np.stack(b["x"])])
+                total += both.T @ both
+        yield pd.DataFrame({"g": [total.ravel()]})
+
+    def turned(by: np.ndarray):
+        def run(batches):
+            for b in batches:
+                if len(b):
+                    x = list(np.stack(b["p"]) @ by)
+                    yield pd.DataFrame({"vid": b["vid"], "p": x, "x": x})
+        return run
+
+    start = F.array(*[F.randn(seed + j) for j in range(m)])
+    state = materialize(deg.select("vid", start.alias("x")).withColumn("p", F.col("x")))
+    kind = f"vid {deg.schema['vid'].dataType.simpleString()}, p array<double>, x array<double>"
+    for _ in range(max_rounds):
+        old, state = state, materialize(step(state, 1.0, 0.0, 0.0))
+        release(old)
+        g = sum(np.array(r["g"]) for r in state.select("p", "x").mapInPandas(gram, "g array<double>").collect())
+        g = g.reshape(2 * m, 2 * m)
+        own, mixed, image = g[:m, :m], g[:m, m:], g[m:, m:]
+        lengths, axes = np.linalg.eigh(own)
+        basis = axes / np.sqrt(np.maximum(lengths, 1e-14 * lengths[-1]))
+        inner = basis.T @ mixed @ basis
+        values, turn = np.linalg.eigh((inner + inner.T) / 2)
+        by = basis @ turn
+        off = np.sqrt(np.maximum(np.einsum("ji,jk,ki->i", by, image, by) - values ** 2, 0))
+        block = state.mapInPandas(turned(by), kind)
+        if (off[:k] <= tol).all():
+            deg.unpersist()
+            return block.select("vid", F.slice("x", 1, k).alias("x"))
+        middle, half = (high + values[-1]) / 2, (high - values[-1]) / 2
+        sigma = first = -half / middle
+        old, state = state, materialize(block)
+        release(old)
+        scale, back = sigma / half, 0.0
+        for i in range(0, degree, 2):
+            ahead = state
+            for _ in range(2):
+                ahead = step(ahead, float(scale), float(middle), float(back))
+                after = 1 / (2 / first - sigma)
+                scale, back, sigma = 2 * after / half, sigma * after, after
+            old, state = state, materialize(ahead)
+            release(old)
+    raise NotConverged(f"eigenvectors did not settle in {max_rounds} rounds")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -442,36 +441,15 @@ def spectral_payment_communities(spark: SparkSession, data_dir: str, k: int = 5,
                                  seed: int = 11) -> DataFrame:
     """Five communities of accounts: the k smallest eigenvectors of the Laplacian, then k-means.
 
-    The embedding stays distributed: a block power iteration on ``c*I - L`` (c above the largest eigenvalue),
-    whose products are edge joins; only the k x k Gram matrix reaches the driver each round for
-    re-orthonormalisation.
+    The embedding stays distributed. It raises ``NotConverged`` when the eigenvectors do not settle in ``rounds``.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     pairs = _simple(spark, data_dir)
     sym = G.symmetric(pairs).persist()
-    deg = sym.groupBy(F.col("v").alias("vid")).agg(F.count(F.lit(1)).cast("double").alias("d"))
-    c = 2.0 * float(deg.agg(F.max("d")).first()[0] or 1.0) + 1.0
-    deg = deg.persist()
-    x = deg.select("vid", F.array(*[F.randn(seed + j) for j in range(k)]).alias("x"))
-    for _ in range(rounds):
-        nb = (sym.join(x.select(F.col("vid").alias("n"), "x"), "n")
-              .groupBy(F.col("v").alias("vid"))
-              .agg(*[F.sum(F.col("x")[j]).alias(f"s{j}") for j in range(k)]))
-        y = (deg.join(x, "vid").join(nb, "vid", "left")
-             .select("vid", F.array(*[(F.lit(c) - F.col("d")) * F.col("x")[j] + F.coalesce(F.col(f"s{j}"), F.lit(0.0))
-                                      for j in range(k)]).alias("x")))
-        y = I.materialize(y)
-        gram = y.agg(*[F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"g{i}_{j}")
-                       for i in range(k) for j in range(k)]).first()
-        g = np.array([[gram[f"g{i}_{j}"] for j in range(k)] for i in range(k)])
-        rinv = np.linalg.inv(np.linalg.cholesky(g + 1e-12 * np.eye(k)).T)
-        # orthonormalise: x = y R^-1 with R from the k x k Gram matrix
-        x = y.select("vid", F.array(*[sum(F.col("x")[i] * F.lit(float(rinv[i, j])) for i in range(j + 1))
-                                       for j in range(k)]).alias("x"))
+    x = I.laplacian_eigenvectors(sym, k, max_rounds=rounds, seed=seed)
     feats = x.select("vid", array_to_vector("x").alias("features"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="community").fit(feats)
     sym.unpersist()
-    deg.unpersist()
     return model.transform(feats).select("vid", F.col("community").cast("int"))
