@@ -7,7 +7,7 @@ document falls into short runs with one anchor each. Only runs whose anchor occu
 equal runs only one for each batch. Each task then sorts the suffixes of its runs, one bucket at a time.
 
 The runs of an anchor that very many documents hold would not fit one task, as they differ at the edges of the common
-passage. They are taken apart: each of their strings travels as a digest and meets only strings equal to it.
+passage. They are taken apart: each of their strings becomes a run of its own, with its own content as the anchor.
 """
 
 from __future__ import annotations
@@ -19,15 +19,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import in_chunks
+from tessera.llm.words import in_chunks, release_memory
 from tessera.sources.tables import read_table
 
 ANCHOR = 20
 BLOCK = 1 << 20
-SORTED_BYTES = 1 << 23
+#: Text that is sorted at a time. Sorting takes about fifty times as much memory.
+SORTED_BYTES = 1 << 21
 BUCKET = 1 << 20
 #: An anchor listed more often than this has its runs taken apart; fewer runs stay within about ``SORTED_BYTES``.
-FREQUENT = 1 << 16
+FREQUENT = 1 << 15
 #: Any two residues of the period can both be moved into the cover by one shift below the period.
 PERIOD, COVER = 7, (0, 1, 3)
 SHIFT = [[next(d for d in range(PERIOD) if (r + d) % PERIOD in COVER and (s + d) % PERIOD in COVER)
@@ -239,6 +240,15 @@ def _first_holders(doc: np.ndarray, run: list[bytes]) -> np.ndarray:
     return doc == np.fromiter(map(least.__getitem__, run), np.int64, len(run))
 
 
+def _released(step):
+    """The same step over batches, with freed memory returned at its end."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from step(batches)
+        release_memory()
+
+    return run
+
+
 def _digests(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Two independent hashes of the ``length`` bytes from each start, 128 bits together."""
     eights = _eights(data)
@@ -253,15 +263,17 @@ def _digests(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def _take_apart(doc: np.ndarray, start: np.ndarray, runs: list[bytes], length: int) -> Iterator[pd.DataFrame]:
-    """The strings of runs as digests. Of equal ones the smallest document's goes on; others are repeats."""
+    """The strings of runs, one by one. Of equal ones the smallest document's goes on; others are repeats."""
     sizes = np.array([len(r) for r in runs])
     n = sizes - length + 1
     row = np.repeat(np.arange(len(runs)), n)
     inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    one, two = _digests(np.frombuffer(b"".join(runs), np.uint8), (np.cumsum(sizes) - sizes)[row] + inner, length)
+    text = b"".join(runs)
+    at = (np.cumsum(sizes) - sizes)[row] + inner
+    one, two = _digests(np.frombuffer(text, np.uint8), at, length)
     doc, lo = doc[row], start[row] + inner
     order = np.lexsort((lo, doc, two, one))
-    doc, lo, one, two = doc[order], lo[order], one[order], two[order]
+    doc, lo, at, one, two = doc[order], lo[order], at[order], one[order], two[order]
     new = np.concatenate([[True], (one[1:] != one[:-1]) | (two[1:] != two[:-1])])
     first = np.flatnonzero(new)
     again = doc > doc[first][np.cumsum(new) - 1]
@@ -269,7 +281,7 @@ def _take_apart(doc: np.ndarray, start: np.ndarray, runs: list[bytes], length: i
     yield done.assign(anchor=done["doc"], run=None)
     own = ~again
     yield pd.DataFrame({"doc": doc[own], "lo": lo[own], "hi": lo[own] + length, "anchor": one[own].view(np.int64),
-                        "run": [d.tobytes() for d in np.stack([one[own], two[own]], 1)]})
+                        "run": [text[i:i + length] for i in at[own].tolist()]})
 
 
 def _cut_runs(length: int):
@@ -311,10 +323,6 @@ def _sort_runs(length: int):
         runs = rows["run"][~done].tolist()
         own = _first_holders(doc, runs)
         out.append((doc[~own], lo[~own], hi[~own]))
-        # a digest has met all that equal it
-        whole = np.fromiter(map(len, runs), np.int64, len(runs)) == hi - lo
-        doc, lo, hi, anchor, own = doc[whole], lo[whole], hi[whole], anchor[whole], own[whole]
-        runs = [r for r, w in zip(runs, whole) if w]
         # what is left are different runs; only those with a common anchor can hold equal strings
         first = np.append(_groups(anchor), len(anchor))
         left = np.flatnonzero(own & np.repeat(np.diff(first) > 1, np.diff(first))) if len(anchor) else np.zeros(0, int)
@@ -391,22 +399,22 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     firsts = rows.filter("copy is null")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     listed = firsts.select("doc", "body").mapInPandas(
-        _list_anchors(length, buckets), "bucket long, known boolean, anchors binary, docs binary")
+        _released(_list_anchors(length, buckets)), "bucket long, known boolean, anchors binary, docs binary")
     shared = (listed.repartition("bucket").sortWithinPartitions("bucket")
-              .mapInPandas(_shared_anchors(FREQUENT), "doc long, anchor long, frequent boolean")
+              .mapInPandas(_released(_shared_anchors(FREQUENT)), "doc long, anchor long, frequent boolean")
               .groupBy("doc").agg(F.collect_list("anchor").alias("anchors"),
                                   F.collect_list(F.when(F.col("frequent"), F.col("anchor"))).alias("frequent")))
     runs = firsts.join(shared, "doc", "left").select("doc", "body", "anchors", "frequent").mapInPandas(
-        _cut_runs(length), "doc long, lo long, hi long, anchor long, run binary")
+        _released(_cut_runs(length)), "doc long, lo long, hi long, anchor long, run binary")
     spans = (runs.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInPandas(_sort_runs(length), "doc long, lo long, hi long")
+             .mapInPandas(_released(_sort_runs(length)), "doc long, lo long, hi long")
              .groupBy("doc").agg(F.collect_list(F.struct("lo", "hi")).alias("spans")))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("lo"), F.octet_length("body").cast("long").alias("hi")))
     found = rows.join(spans, "doc", "left").select("doc", "body", F.when(
         F.col("copy") & (F.octet_length("body") >= length), whole).otherwise(F.col("spans")).alias("spans"))
     without = every.filter("doc is null").withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType))
     return found.unionByName(without).mapInPandas(
-        _drop_spans, "doc long, n_bytes long, removed array<struct<lo:long,hi:long>>, kept binary"
+        _released(_drop_spans), "doc long, n_bytes long, removed array<struct<lo:long,hi:long>>, kept binary"
     ).withColumnRenamed("doc", key)
 
 
