@@ -73,7 +73,10 @@ class LanguageModel:
         return cls(languages, np.log(counts / counts.sum(0)).astype(np.float32), written)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Log likelihoods relative to the best language, bounded so that no single word decides a text."""
+        """Log likelihoods relative to the best language, bounded so that no single word decides a text. No columns if no
+        language was learned."""
+        if not self.languages:
+            return np.zeros((len(words), 0))
         bucket, of, script = _sequences(words)
         total = np.stack([np.bincount(of, self.scores[bucket, i], len(words)) for i in range(len(self.languages))], 1)
         candidates = self.written[script]
@@ -121,7 +124,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch: float = SWITC
     ``lang_pred`` is the language of most letters, ``score`` the share of letters in its stretches times the
     probability of the language for the text as a whole. ``spans`` gives character offsets, without gaps between
     stretches but for what stands between words. A text that is null or has no letter is ``und`` with score 0 and no
-    spans. Repeated rows and other columns have no influence.
+    spans; so is every text if no language was learned. Repeated rows and other columns have no influence.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, names = model.table(), model.languages
