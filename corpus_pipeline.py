@@ -1,14 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the stage before it kept, and is written before the next one reads it. Documents
-need an id of their own: those without one are lost when near-duplicates go.
+without an id are never taken for duplicates, nor cut. Rows that repeat an id are copies of one document, of which the one
+with the smallest text goes on.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, packing, simhash, suffixes, toxicity
@@ -24,8 +25,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id").select(docs.columns)
+    groups = simhash.near_duplicates(docs.filter("doc_id is not null"), shingle_words=4, max_bits=4)
+    kept = docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")).alias("place")
+    kept = kept.select(F.struct(*docs.columns).alias("row"), first).filter("place = 1").select("row.*")
+    return kept.unionByName(docs.filter("doc_id is null"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,10 +37,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A cut may fall within a character; its remaining bytes go too.
     """
-    found = suffixes.remove_repeats(docs, length=50).filter("n_bytes = 0 or length(kept) > 0")
+    named = docs.filter("doc_id is not null")
+    found = suffixes.remove_repeats(named, length=50).filter("n_bytes = 0 or length(kept) > 0")
     new = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    kept = found.select("doc_id", new.alias("new_text"))
-    return docs.drop("text").join(kept, "doc_id").withColumnRenamed("new_text", "text").select(docs.columns)
+    rest = named.select("doc_id", F.struct(*named.drop("text").columns).alias("row"))
+    cut = rest.join(found.select("doc_id", new.alias("text")), "doc_id").select("row.*", "text")
+    return cut.select(docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
