@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.words import release_memory
 from tessera.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -140,6 +141,8 @@ def find_items(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity:
             for b in batches:
                 yield pd.DataFrame([(k, *m) for k, t in zip(b["key"], b["text"]) for m in wanted.find(t)],
                                    columns=["key", "item", "word_start", "n_words", "similarity"])
+            del wanted
+            release_memory()
 
         more = rows.mapInPandas(run, f"key {kinds[0]}, item {kinds[1]}, word_start long, n_words long, similarity double")
         found = more if found is None else found.unionByName(more)

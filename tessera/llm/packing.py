@@ -190,6 +190,7 @@ def assign_sequences(pieces: DataFrame, capacity: int = 2048, order: tuple[str,
             _, first_rank, first, side, offset = plan[np.searchsorted(keys, (length << 44) + rank, "right") - 1].T
             ahead = rank - first_rank
             yield b.drop(columns="_rank").assign(sequence_id=first + ahead // side, offset=offset + ahead % side * length)
+        release_memory()
 
     ranked = (rows.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_bucket").orderBy(*order)) - 1)
               .join(starts, ["length", "_bucket"])
