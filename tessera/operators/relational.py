@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.iterative import materialize
+
 # Regular expression for surrounding white space (Java's \s class: space, tab, line breaks, form feed).
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -28,14 +30,14 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
 def global_row_number(df: DataFrame, order: list[str], out: str = "row_number") -> DataFrame:
     """Number all rows 1..n under a total order ``order`` without moving every row into one task.
 
-    Rows are range-partitioned and sorted within partitions; a row's number is its position inside its
-    partition plus the row count of all earlier partitions. Only one count per partition reaches a
+    Rows are range-partitioned, sorted within partitions and written, so that both readers below see the same
+    partitions: their bounds come from a sample that differs from one evaluation to the next. A row's number is its
+    position inside its partition plus the row count of all earlier partitions. Only one count per partition reaches a
     (broadcast) offset table, whose size is bounded by the partition count.
     """
-    spark = df.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -7,6 +7,8 @@ from pyspark.ml.stat import ChiSquareTest, Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import global_row_number
+
 
 def correlations(df: DataFrame, x: str, y: str) -> DataFrame:
     """Pairs, Pearson correlation and Spearman rank correlation (ties share their mean rank) of two columns.
@@ -67,3 +69,24 @@ def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
                               for c in cols]))
     return wide.select(rows)
 
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, shares: dict[str, float]) -> DataFrame:
+    """For each group the percentiles named in ``shares`` (0 to 1), linearly interpolated, over its non-null values.
+
+    All rows are numbered in order of group and value over range partitions, and a group's percentiles are read off
+    the few numbers where they lie. So no task holds a group, even if most rows belong to one. NULL keys form groups.
+    """
+    # the last column parts equal values, whose order doesn't matter
+    rows = df.select(*keys, F.col(value).alias("_v")).filter("_v is not null").withColumn(
+        "_spread", F.monotonically_increasing_id())
+    ranked = global_row_number(rows, [*keys, "_v", "_spread"], "_rank")
+    groups = ranked.groupBy(*keys).agg(F.min("_rank").alias("_first"), (F.count("*") - 1).alias("_last"))
+    picks = []
+    for name, share in shares.items():
+        place = F.col("_last") * F.lit(share)
+        part = place - F.floor(place)
+        picks += [F.struct(F.lit(name).alias("name"), (F.col("_first") + F.floor(place)).alias("_rank"), (1 - part).alias("weight")),
+                  F.struct(F.lit(name).alias("name"), (F.col("_first") + F.ceil(place)).alias("_rank"), part.alias("weight"))]
+    wanted = groups.select(*keys, F.inline(F.array(*picks)))
+    return (wanted.join(ranked.select("_rank", "_v"), "_rank").groupBy(*keys)
+            .agg(*[F.sum(F.when(F.col("name") == n, F.col("weight") * F.col("_v"))).alias(n) for n in shares]))

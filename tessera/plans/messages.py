@@ -4,7 +4,10 @@ ledger and per-account identifier sets."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.functions.times import event_day, event_time
+from tessera.operators.stats import exact_percentiles
 from tessera.session import job_dir
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming.jobs import BusSource, LinkJob, deduplicated, read_ledger, read_links, run_link_stream
@@ -67,3 +70,58 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_identifier_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, the distinct devices, phones and IPs it used in login and registration messages."""
     return identifier_sets(decode(deduplicated(read_table(spark, data_dir, BUS_TABLE))))
+
+
+#: Field with the event time, for each topic.
+TIME_FIELDS = {"login": "lt", "register": "rt", "order": "creationDate"}
+
+
+def message_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and event day: distinct records, those with a time of day, and how many seconds they arrived late.
+
+    Records with an unreadable payload or event time count under the NULL day. Bare dates have a day but no delay.
+    """
+    records = decode(deduplicated(read_table(spark, data_dir, BUS_TABLE).filter(F.col("topic").isin(*TIME_FIELDS))))
+    text = F.lit(None).cast("string")
+    for topic, field in TIME_FIELDS.items():
+        text = F.when(F.col("topic") == topic, F.try_variant_get("_obj", f"$.{field}", "string")).otherwise(text)
+    late = F.unix_micros(F.col("recv_ts").cast("timestamp")) - F.unix_micros(event_time(F.col("_text")))
+    times = records.withColumn("_text", text).select("topic", event_day(F.col("_text")).alias("event_day"),
+                                                     (late / 1e6).alias("delay"))
+    report = times.groupBy("topic", "event_day").agg(F.count("*").alias("records"), F.count("delay").alias("timed"),
+                                                     F.max("delay").alias("max_delay"))
+    delays = exact_percentiles(times, ["topic", "event_day"], "delay", {"median_delay": 0.5, "p99_delay": 0.99})
+    # a record with a delay has a day, so the NULL day never needs a partner
+    return report.join(delays, ["topic", "event_day"], "left").select(
+        "topic", "event_day", "records", "timed", "median_delay", "p99_delay", "max_delay")
+
+
+MESSAGE_DELAY_REPORT_SQL = r"""
+WITH records AS (
+    SELECT DISTINCT topic, kpartition, koffset, payload, recv_ts FROM risk_messages
+    WHERE topic IN ('login', 'register', 'order')),
+readable AS (
+    SELECT topic, recv_ts, CASE
+        WHEN NOT coalesce(json_valid(payload), false) THEN NULL
+        WHEN json_type(payload) = 'OBJECT' THEN payload
+        WHEN json_type(payload) = 'VARCHAR' AND json_valid(payload ->> '$') AND json_type(payload ->> '$') = 'OBJECT'
+        THEN payload ->> '$' END AS obj
+    FROM records),
+texts AS (
+    SELECT topic, recv_ts, trim(CASE topic WHEN 'login' THEN obj ->> '$.lt' WHEN 'register' THEN obj ->> '$.rt'
+                                ELSE obj ->> '$.creationDate' END) AS t
+    FROM readable),
+times AS (
+    SELECT topic, recv_ts, t, CASE
+        WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?') THEN try_cast(t AS timestamp)
+        WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})')
+        THEN try_cast(regexp_replace(replace(t, 'T', ' '), '(Z|[+-]\d{2}:?\d{2})$', '') AS timestamp) END AS clock
+    FROM texts),
+delays AS (
+    SELECT topic, coalesce(clock::date, try_strptime(t, '%Y/%m/%d')::date) AS event_day,
+           (epoch_us(recv_ts::timestamp) - epoch_us(clock)) / 1e6 AS delay
+    FROM times)
+SELECT topic, event_day, count(*) AS records, count(delay) AS timed, quantile_cont(delay, 0.5) AS median_delay,
+       quantile_cont(delay, 0.99) AS p99_delay, max(delay) AS max_delay
+FROM delays GROUP BY topic, event_day
+"""

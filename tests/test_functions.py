@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,8 @@ from tessera.functions.identity import fingerprint, parse_local_timestamp, resto
 from tessera.functions.text import honorific
 from tessera.operators import evaluation as EV
 from tessera.operators import stats as ST
+from tessera.functions.times import event_day, event_time
+from tessera.operators.iterative import materialize
 from tessera.operators.relational import global_row_number
 
 
@@ -81,6 +84,34 @@ def test_global_row_number(spark):
     assert sorted((r.k, r.row_number) for r in got) == [(k, k + 1) for k in range(5000)]
 
 
+def test_global_row_number_with_other_columns(spark):
+    """More rows than a sample of the bounds holds, and columns that only one of two readers needs."""
+    df = spark.range(0, 300000, 1, 8).select(F.xxhash64("id").alias("k"), "id", F.lit("x").alias("rest"))
+    got = materialize(global_row_number(df, ["k"]))
+    assert got.agg(F.count_distinct("row_number"), F.max("row_number")).first() == (300000, 300000)
+
+
+def test_percentiles_where_one_day_holds_most_rows(spark):
+    rng = np.random.default_rng(2)
+    days = {"hot": 6000, "cold": 7, None: 1, "pair": 2}
+    rows = [(d, float(rng.integers(50)), "x") for d, n in days.items() for _ in range(n)] + [("empty", None, "x")]
+    df = spark.createDataFrame(rows, "day string, v double, name string")
+    got = ST.exact_percentiles(df, ["day"], "v", {"p50": 0.5, "p99": 0.99})
+    assert {r.day: (r.p50, pytest.approx(r.p99)) for r in got.collect()} == {
+        d: tuple(np.percentile([v for k, v, _ in rows if k == d], [50, 99])) for d in days}
+
+
+def test_event_times(spark):
+    texts = {" 2026-03-01 10:00:00 ": "2026-03-01 10:00:00", "2026-03-01 10:00:00.25": "2026-03-01 10:00:00.250000",
+             "2026-03-01T10:00:00+08:00": "2026-03-01 10:00:00", "2026-03-01T10:00:00.5Z": "2026-03-01 10:00:00.500000",
+             "2026/3/1": None, "2026-02-30 10:00:00": None, "2026-03-01": None, "2026-03-01T10:00:00": None, "": None, "x": None}
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "t string")
+    got = {r.t: (r.at and str(r.at), r.day and str(r.day)) for r in df.select(
+        "t", event_time(F.col("t")).alias("at"), event_day(F.col("t")).alias("day")).collect()}
+    assert got == {None: (None, None)} | {t: (at, at and at[:10] or ("2026-03-01" if t == "2026/3/1" else None))
+                                          for t, at in texts.items()}
+
+
 def test_binary_curves_and_auc(spark):
     rows = [(0.9, 1), (0.8, 1), (0.8, 0), (0.3, 0), (0.1, 1)]
     df = spark.createDataFrame(rows, "score double, label int")
