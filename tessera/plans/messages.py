@@ -3,13 +3,18 @@ ledger and per-account identifier sets."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.times import event_day, event_time
 from tessera.operators.stats import exact_percentiles
+from tessera.operators.iterative import materialize
 from tessera.session import job_dir
 from tessera.sources.tables import read_table, table_path
+from tessera.streaming.alerts import AlertJob, read_alerts, run_alert_stream
+from tessera.streaming.graph_store import create_graph, graph_rows, merge_day, read_graph
 from tessera.streaming.jobs import BusSource, LinkJob, deduplicated, read_ledger, read_links, run_link_stream
 from tessera.streaming.messages import decode, identifier_sets, rejects
 
@@ -96,26 +101,27 @@ def message_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "event_day", "records", "timed", "median_delay", "p99_delay", "max_delay")
 
 
-MESSAGE_DELAY_REPORT_SQL = r"""
-WITH records AS (
-    SELECT DISTINCT topic, kpartition, koffset, payload, recv_ts FROM risk_messages
-    WHERE topic IN ('login', 'register', 'order')),
-readable AS (
-    SELECT topic, recv_ts, CASE
-        WHEN NOT coalesce(json_valid(payload), false) THEN NULL
-        WHEN json_type(payload) = 'OBJECT' THEN payload
-        WHEN json_type(payload) = 'VARCHAR' AND json_valid(payload ->> '$') AND json_type(payload ->> '$') = 'OBJECT'
-        THEN payload ->> '$' END AS obj
-    FROM records),
+#: Topic, arrival and readable JSON object of each distinct record.
+READABLE_SQL = """
+SELECT topic, recv_ts, CASE
+    WHEN NOT coalesce(json_valid(payload), false) THEN NULL
+    WHEN json_type(payload) = 'OBJECT' THEN payload
+    WHEN json_type(payload) = 'VARCHAR' AND json_valid(payload ->> '$') AND json_type(payload ->> '$') = 'OBJECT'
+    THEN payload ->> '$' END AS obj
+FROM (SELECT DISTINCT topic, kpartition, koffset, payload, recv_ts FROM risk_messages
+      WHERE topic IN ('login', 'register', 'order'))
+"""
+MESSAGE_DELAY_REPORT_SQL = rf"""
+WITH readable AS ({READABLE_SQL}),
 texts AS (
     SELECT topic, recv_ts, trim(CASE topic WHEN 'login' THEN obj ->> '$.lt' WHEN 'register' THEN obj ->> '$.rt'
                                 ELSE obj ->> '$.creationDate' END) AS t
     FROM readable),
 times AS (
     SELECT topic, recv_ts, t, CASE
-        WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?') THEN try_cast(t AS timestamp)
-        WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})')
-        THEN try_cast(regexp_replace(replace(t, 'T', ' '), '(Z|[+-]\d{2}:?\d{2})$', '') AS timestamp) END AS clock
+        WHEN regexp_full_match(t, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?') THEN try_cast(t AS timestamp)
+        WHEN regexp_full_match(t, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:?\d{{2}})')
+        THEN try_cast(regexp_replace(replace(t, 'T', ' '), '(Z|[+-]\d{{2}}:?\d{{2}})$', '') AS timestamp) END AS clock
     FROM texts),
 delays AS (
     SELECT topic, coalesce(clock::date, try_strptime(t, '%Y/%m/%d')::date) AS event_day,
@@ -125,3 +131,50 @@ SELECT topic, event_day, count(*) AS records, count(delay) AS timed, quantile_co
        quantile_cont(delay, 0.99) AS p99_delay, max(delay) AS max_delay
 FROM delays GROUP BY topic, event_day
 """
+
+
+def device_burst_alerts(spark: SparkSession, data_dir: str, job_root: str | None = None, min_accounts: int = 5) -> DataFrame:
+    """Devices linked to at least ``min_accounts`` accounts within 24 hours, for windows that start at every full hour.
+
+    Calling it again with the same ``job_root`` takes only what has arrived since.
+    """
+    job = AlertJob(job_root or job_dir(spark, "device_burst_alerts"), min_accounts)
+    run_alert_stream(spark, bus_files(data_dir, max_files_per_trigger=16), job)
+    return read_alerts(spark, job)
+
+
+DEVICE_BURST_ALERTS_SQL = rf"""
+WITH readable AS ({READABLE_SQL}),
+fields AS (
+    SELECT recv_ts, regexp_replace(obj ->> '$.uid', '^\s+|\s+$', '', 'g') AS uid,
+           regexp_replace(obj ->> '$.id', '^\s+|\s+$', '', 'g') AS device,
+           CASE topic WHEN 'login' THEN try_strptime(obj ->> '$.lt', '%Y-%m-%d %H:%M:%S')
+                      ELSE try_strptime(obj ->> '$.rt', '%Y-%m-%d %H:%M:%S.%g') END AS event_ts
+    FROM readable WHERE topic IN ('login', 'register')),
+links AS (
+    SELECT * FROM fields WHERE uid <> '' AND device <> ''
+    AND event_ts BETWEEN recv_ts::timestamp - INTERVAL 72 HOUR AND recv_ts::timestamp + INTERVAL 1 HOUR),
+spread AS (
+    SELECT device, uid, unnest(generate_series(date_trunc('hour', event_ts) - INTERVAL 23 HOUR,
+                                               date_trunc('hour', event_ts), INTERVAL 1 HOUR)) AS window_start
+    FROM links)
+SELECT device, window_start, window_start + INTERVAL 24 HOUR AS window_end, count(DISTINCT uid) AS accounts, count(*) AS links
+FROM spread GROUP BY device, window_start HAVING count(DISTINCT uid) >= 5
+"""
+
+
+def link_graph_increment(spark: SparkSession, data_dir: str, job_root: str | None = None) -> DataFrame:
+    """The stored identity graph after the links of all messages were merged into it, event day by event day.
+
+    Links whose account is no 64-bit number go to the folder ``rejected_links`` of the job.
+    """
+    root = job_root or job_dir(spark, "link_graph_increment")
+    graph = os.path.join(root, "graph")
+    create_graph(read_table(spark, data_dir, "identity_edges"), graph)
+    links = identity_link_stream(spark, data_dir, os.path.join(root, "stream"), max_files_per_trigger=16)
+    rows = materialize(graph_rows(links, read_table(spark, data_dir, "entities")))
+    rows.filter("src is null").select("account", "dst", "edge_ts", "source").write.parquet(os.path.join(root, "rejected_links"))
+    rows = rows.filter("src is not null").drop("account")
+    for day, in rows.select(F.to_date("edge_ts")).distinct().collect():
+        merge_day(graph, rows, day)
+    return read_graph(spark, graph)

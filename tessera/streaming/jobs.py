@@ -91,24 +91,31 @@ def _ledger_writer(ledger_dir: str):
             part = (spark.read.parquet(previous).unionByName(part).groupBy("topic", "kpartition")
                     .agg(F.min("min_offset").alias("min_offset"), F.max("max_offset").alias("max_offset"),
                          F.sum("records").alias("records")))
-        part.write.mode("overwrite").parquet(os.path.join(ledger_dir, f"v={batch_id:012d}"))
+        part.write.mode("overwrite").parquet(version_path(ledger_dir, batch_id))
 
     return update
 
 
-def _ledger_versions(spark: SparkSession, ledger_dir: str, below: int | None = None) -> str | None:
+def committed_versions(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of all completely written folders ``v=<number>``, in order."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(ledger_dir)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
-        return None
-    versions = sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
-                      if st.getPath().getName().startswith("v=")
-                      and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
-    if below is not None:
-        versions = [v for v in versions if v < below]
-    return os.path.join(ledger_dir, f"v={versions[-1]:012d}") if versions else None
+        return []
+    return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
+                  if st.getPath().getName().startswith("v=")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+
+
+def version_path(folder: str, version: int) -> str:
+    return os.path.join(folder, f"v={version:012d}")
+
+
+def _ledger_versions(spark: SparkSession, ledger_dir: str, below: int | None = None) -> str | None:
+    versions = [v for v in committed_versions(spark, ledger_dir) if below is None or v < below]
+    return version_path(ledger_dir, versions[-1]) if versions else None
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -142,13 +149,17 @@ class LinkJob:
         return os.path.join(self.root, "checkpoints", name)
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep de-duplication state in RocksDB instead of executor memory, unless a provider was chosen."""
+    if "HDFSBackedStateStoreProvider" in spark.conf.get("spark.sql.streaming.stateStore.providerClass"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def run_link_stream(spark: SparkSession, source: BusSource, job: LinkJob, topics: tuple[str, ...] = ("login", "register", "order"),
                     with_ledger: bool = True, available_now: bool = True, processing_time: str | None = None):
     """Start (or resume) the link, reject and ledger queries; with ``available_now`` run until the source is
     drained and return, otherwise return the running queries."""
-    # keep de-duplication state on local disk (RocksDB) instead of executor memory, unless a provider was chosen
-    if "HDFSBackedStateStoreProvider" in spark.conf.get("spark.sql.streaming.stateStore.providerClass"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    keep_state_on_disk(spark)
     records = read_bus(spark, source).filter(F.col("topic").isin(*topics))
     unique = deduplicated(records)
     decoded = decode(unique)

@@ -67,34 +67,37 @@ def _attr_links(account: Column, event_time: Column, fields: list[tuple[Column,
                                for c, code in fields]))]
 
 
-def _finish(df: DataFrame, source: str) -> DataFrame:
+def _finish(df: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return (df.filter(F.col("attr_value").isNotNull() & (F.col("attr_value") != ""))
             .select("account", "event_time", "attr_value", F.col("attr_type").cast("int"),
-                    F.lit(source).alias("source")))
+                    F.lit(source).alias("source"), *keep))
 
 
 def _profile_links(decoded: DataFrame, topic: str, schema: str, time_field: str, time_format: str,
-                   fields: list[tuple[str, int]], source: str) -> DataFrame:
+                   fields: list[tuple[str, int]], source: str, keep: tuple[str, ...]) -> DataFrame:
     m = (decoded.filter((F.col("topic") == topic) & F.col("_obj").isNotNull())
-         .select(F.try_variant_get("_obj", "$", schema).alias("m")))
+         .select(F.try_variant_get("_obj", "$", schema).alias("m"), *keep))
     uid = strip(F.col("m.uid"))
     when = F.try_to_timestamp(F.col(f"m.{time_field}"), F.lit(time_format)).cast("timestamp")
-    m = m.select(uid.alias("_uid"), when.alias("_t"), "m").filter(
+    m = m.select(uid.alias("_uid"), when.alias("_t"), "m", *keep).filter(
         F.col("_uid").isNotNull() & (F.col("_uid") != "") & F.col("_t").isNotNull())
     rows = m.select(*_attr_links(F.concat(F.lit("11"), F.col("_uid")), F.col("_t"),
-                                 [(F.col(f"m.{f}"), code) for f, code in fields], source))
-    return _finish(rows, source)
+                                 [(F.col(f"m.{f}"), code) for f, code in fields], source), *keep)
+    return _finish(rows, source, keep)
 
 
-def login_links(decoded: DataFrame) -> DataFrame:
-    """Login record -> links to its IP (18), phone (12), name (14) and device (17) at time ``lt``."""
-    return _profile_links(decoded, "login", LOGIN_SCHEMA, "lt", "yyyy-MM-dd HH:mm:ss", LOGIN_FIELDS, "login")
+def login_links(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Login record -> links to its IP (18), phone (12), name (14) and device (17) at time ``lt``.
 
+    ``keep`` names columns of the record that each link carries on.
+    """
+    return _profile_links(decoded, "login", LOGIN_SCHEMA, "lt", "yyyy-MM-dd HH:mm:ss", LOGIN_FIELDS, "login", keep)
 
-def register_links(decoded: DataFrame) -> DataFrame:
+
+def register_links(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Registration record -> login's links plus the e-mail (13), at time ``rt`` with milliseconds."""
     return _profile_links(decoded, "register", REGISTER_SCHEMA, "rt", "yyyy-MM-dd HH:mm:ss.SSS",
-                          REGISTER_FIELDS, "reg")
+                          REGISTER_FIELDS, "reg", keep)
 
 
 def order_time(text: Column) -> Column:
