@@ -3,9 +3,11 @@ detection and attack classifiers."""
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier,
+from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
@@ -15,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import evaluation as EV
+from tessera.operators.iterative import materialize
 from tessera.operators.relational import global_row_number
+from tessera.operators.trees import tree_rules
+from tessera.session import job_dir
 from tessera.sources.tables import read_table
+from tessera.sources.vectors import read_vectors, restore_columns, write_vectors
 
 NUMERIC = ["duration", "src_bytes", "dst_bytes", "land", "wrong_fragment", "urgent", "hot", "num_failed_logins",
            "logged_in", "count", "srv_count", "serror_rate", "rerror_rate", "same_srv_rate", "diff_srv_rate"]
@@ -401,3 +407,25 @@ i AS (SELECT service, rows, CAST(row_number() OVER (ORDER BY rows DESC, service)
              count(*) OVER () AS k FROM c)
 SELECT service, rows, index, list_transform(range(k - 1), lambda x: CASE WHEN x = index THEN 1.0 ELSE 0.0 END) AS one_hot FROM i
 """
+
+
+def connection_tree_rules(spark: SparkSession, data_dir: str, depth: int = 4) -> DataFrame:
+    """One decision tree of the label, trained from labelled-vector files, as rules with their hit rates.
+
+    A random 70% of the rows train the tree; ``test_rows`` and ``test_correct`` count among the others.
+    """
+    path = os.path.join(job_dir(spark, "connection_tree_rules"), "vectors")
+    layout = write_vectors(_conn(spark, data_dir), "label", path)
+    # written, since the split has to be the same for training and counting
+    rows = materialize(read_vectors(spark, path, layout).withColumn("_test", F.rand(SEED) < 0.3))
+    train = rows.filter("not _test").withMetadata("features", layout.metadata())
+    most = max(len(known) for _, _, known in layout.columns if known is not None)
+    model = DecisionTreeClassifier(impurity="gini", maxDepth=depth, maxBins=max(100, most), seed=SEED).fit(train)
+    rules = tree_rules(model, layout)
+    leaf = F.coalesce(*[F.when(r.holds, i) for i, r in enumerate(rules)])
+    known = F.array(*[F.struct(F.lit(r.text).alias("rule"), F.lit(r.prediction).alias("prediction")) for r in rules])
+    table = restore_columns(rows, layout).select(leaf.alias("leaf"), "label", "_test")
+    table = table.select("leaf", "_test", known[F.col("leaf")].alias("r"), (known[F.col("leaf")]["prediction"] == F.col("label")).alias("hit"))
+    return table.groupBy("leaf", "r.rule", "r.prediction").agg(
+        F.count("*").alias("rows"), F.count_if("hit").alias("correct"), F.count_if("_test").alias("test_rows"),
+        F.count_if(F.col("_test") & F.col("hit")).alias("test_correct"))
