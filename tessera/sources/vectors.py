@@ -56,3 +56,19 @@ def restore_columns(vectors: DataFrame, layout: VectorLayout) -> DataFrame:
     return vectors.withColumns({layout.label: text(F.col("label"), layout.labels)} | {
         name: text(values[i], known) if known is not None else values[i].cast(kind)
         for i, (name, kind, known) in enumerate(layout.columns)})
+
+
+def write_sparse_rows(rows: DataFrame, path: str) -> None:
+    """Write ``(label, entries array<struct<index bigint,value>>)`` as LIBSVM lines. Indices count from 1, so vectors may
+    have more places than a 32-bit size allows, and nothing ever becomes dense."""
+    pairs = F.transform(F.array_sort("entries"), lambda e: F.concat(e["index"].cast("string"), F.lit(":"), e["value"].cast("string")))
+    rows.select(F.array_join(F.concat(F.array(F.col("label").cast("string")), pairs), " ").alias("value")).write.text(path)
+
+
+def read_sparse_rows(spark: SparkSession, path: str) -> DataFrame:
+    """``(label double, entries array<struct<index bigint,value double>>)`` of LIBSVM lines."""
+    parts = F.split("value", " ")
+    entry = lambda p: F.struct(F.split_part(p, F.lit(":"), F.lit(1)).cast("bigint").alias("index"),
+                               F.split_part(p, F.lit(":"), F.lit(2)).cast("double").alias("value"))
+    return spark.read.text(path).select(parts[0].cast("double").alias("label"),
+                                        F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), entry).alias("entries"))

@@ -5,7 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from tessera.plans.connections import connection_tree_rules
-from tessera.sources.vectors import read_vectors, restore_columns, write_vectors
+from tessera.sources.vectors import (read_sparse_rows, read_vectors, restore_columns, write_sparse_rows,
+                                     write_vectors)
 
 
 def test_vector_files_keep_the_table(spark, tmp_path):
@@ -28,3 +29,11 @@ def test_every_connection_satisfies_one_rule(spark):
     tested = sum(r.test_rows for r in rules)
     assert 0.25 < tested / table.count() < 0.35 and sum(r.test_correct for r in rules) >= 0.9 * tested
     assert sorted(r.leaf for r in rules) == list(range(len(rules)))
+
+
+def test_sparse_rows_survive_their_files(spark, tmp_path):
+    schema = "label int, entries array<struct<index:bigint,value:bigint>>"
+    rows = [(1, [(2 ** 40, 3), (7, 1)]), (0, []), (0, [(1, 2)])]
+    write_sparse_rows(spark.createDataFrame(rows, schema), f"{tmp_path}/s")
+    got = [(r.label, [tuple(e) for e in r.entries]) for r in read_sparse_rows(spark, f"{tmp_path}/s").collect()]
+    assert sorted(got) == sorted((label, sorted(entries)) for label, entries in rows)
