@@ -146,6 +146,32 @@ def shortest_paths(edges: DataFrame, source: int, weight: str = "weight", with_p
     raise NotConverged(f"shortest paths did not settle in {max_rounds} rounds")
 
 
+def nearest_labelled(edges: DataFrame, labelled: DataFrame, max_rounds: int = 10_000, src: str = "src",
+                     dst: str = "dst") -> DataFrame:
+    """Fewest undirected links from each vertex to a vertex of each label: ``(vid, nearest map<label, int>)``.
+
+    ``labelled`` holds ``(vid, label)``. All labels spread in one loop, a link further each round. What a round reaches
+    can only have been reached in the two rounds before it, so only those are compared, and a round costs what its own
+    frontier costs. Vertices that reach no label have no row. The number of labels bounds a map.
+    """
+    spark = edges.sparkSession
+    links = materialize(adjacency(edges, src, dst).select(F.col("v").alias("vid"), "n"))
+    level = materialize(labelled.select("vid", "label", F.lit(0).alias("distance")).distinct())
+    levels, before = [level], level
+    for distance in range(1, max_rounds + 1):
+        reached = links.join(level, "vid").select(F.col("n").alias("vid"), "label").distinct()
+        for known in (level, before):
+            reached = reached.join(known, ["vid", "label"], "left_anti")
+        before, level = level, materialize(reached.withColumn("distance", F.lit(distance)))
+        if level.isEmpty():
+            release(links)
+            found = spark.read.schema(level.schema).parquet(*[f._written_to for f in levels])
+            return found.groupBy("vid").agg(
+                F.map_from_entries(F.array_sort(F.collect_list(F.struct("label", "distance")))).alias("nearest"))
+        levels.append(level)
+    raise NotConverged(f"labels still spread after {max_rounds} rounds")
+
+
 def _propagate_min(edges: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
     """Push the minimum label forward along directed ``(vid -> to)`` edges until nothing changes."""
     frontier = labels

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tessera.functions.identity import fingerprint, stable_id
 from tessera.operators.graph import (adjacency, degrees, endpoints, expand, ego_network, subgraph, triplets,
                                      two_hop_pairs, vertex_type)
-from tessera.operators.iterative import connected_components, materialize
+from tessera.operators.iterative import connected_components, materialize, nearest_labelled
 from tessera.operators.relational import strip, top_k
 from tessera.operators.skew import salted_join
 from tessera.session import job_dir, shared_dir
@@ -120,6 +120,32 @@ def account_component_links(spark: SparkSession, data_dir: str, account: int = H
             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("edges")))
 
 
+def identity_cluster_breakup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of every component once vertices without an entity row are taken out, with their sizes."""
+    links = _edges(spark, data_dir).select("src", "dst").distinct()
+    known = _entities(spark, data_dir).select("vid").distinct()
+    _, inside = subgraph(links, known)
+    pieces = connected_components(inside).withColumnRenamed("component", "piece")
+    whole = connected_components(links).join(known, "vid", "left_semi").join(pieces, "vid", "left").select(
+        "vid", "component", F.coalesce("piece", "vid").alias("piece"))
+    members = whole.groupBy("piece").agg(F.min("component").alias("component"), F.count(F.lit(1)).alias("vertices"),
+                                         F.count_if(vertex_type("vid") == 11).alias("accounts"))
+    counts = (salted_join(inside.select(F.col("src").alias("vid")), pieces, "vid")
+              .groupBy("piece").agg(F.count(F.lit(1)).alias("links")))
+    return members.join(counts, "piece", "left").select(
+        "piece", "component", "vertices", "accounts", F.coalesce("links", F.lit(0)).cast("long").alias("links"))
+
+
+def blocked_identity_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vertex, the fewest links to a blocked vertex of each type that has one within reach."""
+    links = _edges(spark, data_dir).select("src", "dst")
+    vertices = endpoints(links)
+    blocked = _entities(spark, data_dir).filter("status = 'blocked'").select("vid", vertex_type("vid").alias("label"))
+    nearest = nearest_labelled(links, blocked.join(vertices, "vid", "left_semi"))
+    return vertices.join(nearest, "vid", "left").select(
+        "vid", F.coalesce("nearest", F.create_map().cast("map<int,int>")).alias("nearest"))
+
+
 def identity_ego_network(spark: SparkSession, data_dir: str, source: int = HOT_ACCOUNT,
                          radius: int = 2) -> DataFrame:
     """Vertices within ``radius`` undirected hops of ``source``, labelled by hops left."""

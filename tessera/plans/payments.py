@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tessera.operators import graph as G
 from tessera.operators import iterative as I
 from tessera.operators.relational import cogroup_lists, global_row_number, top_k
+from tessera.operators.skew import salted_join
 from tessera.session import job_dir
 from tessera.sources.files import read_edge_list, write_edge_list
 from tessera.sources.tables import read_table
+from tessera.sources.writers import FolderWriter, deliver
 
 
 def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,6 +437,55 @@ SELECT src, dst, CASE WHEN new_links = 0 THEN 'gone' WHEN old_links = 0 THEN 'ne
 """
 
 
+# ---------------------------------------------------------------- related parties
+
+def related_payments(transfers: DataFrame, links: DataFrame) -> DataFrame:
+    """Directed pairs of accounts with payments and at least one attribute in common, counted by attribute type.
+
+    The attributes of the account that has fewer of them are looked up at the other one, so a hub's are not unfolded for each
+    of its partners. Both lookups spread hot accounts over several tasks.
+    """
+    owned = (links.select("src", "dst").union(links.select("dst", "src")).toDF("account", "attribute")
+             .filter((G.vertex_type("account") == 11) & (G.vertex_type("attribute") != 11)).distinct())
+    paid = transfers.filter("src != dst").groupBy("src", "dst").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
+    pairs = paid.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    sizes = owned.groupBy("account").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("a", "b"):
+        pairs = salted_join(pairs, sizes.select(F.col("account").alias(side), F.col("n").alias(f"n_{side}")), side)
+    fewer = F.col("n_a") <= F.col("n_b")
+    asked = pairs.select("a", "b", F.when(fewer, F.col("a")).otherwise(F.col("b")).alias("account"),
+                         F.when(fewer, F.col("b")).otherwise(F.col("a")).alias("other"))
+    asked = salted_join(asked, owned, "account").select("a", "b", F.struct("other", "attribute").alias("link"))
+    held = owned.select(F.struct(F.col("account").alias("other"), "attribute").alias("link"))
+    shared = (salted_join(asked, held, "link").groupBy("a", "b", G.vertex_type("link.attribute").alias("type"))
+              .agg(F.count(F.lit(1)).alias("n")).groupBy("a", "b")
+              .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("type", "n")))).alias("shared")))
+    return (paid.withColumns({"a": F.least("src", "dst"), "b": F.greatest("src", "dst")}).join(shared, ["a", "b"])
+            .select("src", "dst", "payments", "amount", "shared"))
+
+
+def related_party_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments between accounts that share an attribute, as delivered through a writer that publishes all or nothing."""
+    found = related_payments(_transfers(spark, data_dir), read_table(spark, data_dir, "identity_edges"))
+    folder = os.path.join(job_dir(spark, "related-parties"), "cases")
+    deliver(found, FolderWriter(folder))
+    return spark.read.schema(found.schema).parquet(folder)
+
+
+RELATED_PARTY_PAYMENTS_SQL = """
+WITH l AS (SELECT src AS v, dst AS n FROM identity_edges UNION SELECT dst, src FROM identity_edges),
+o AS (SELECT v AS account, n AS attribute, CAST(substr(CAST(n AS VARCHAR), 1, 2) AS INTEGER) AS type FROM l
+      WHERE substr(CAST(v AS VARCHAR), 1, 2) = '11' AND substr(CAST(n AS VARCHAR), 1, 2) <> '11'),
+p AS (SELECT src, dst, count(*) AS payments, CAST(sum(coalesce(amount, 0)) AS BIGINT) AS amount
+      FROM transfers WHERE src <> dst GROUP BY ALL),
+s AS (SELECT src, dst, x.type, count(*) AS n FROM p JOIN o x ON x.account = src
+      JOIN o y ON y.account = dst AND y.attribute = x.attribute GROUP BY ALL)
+SELECT src, dst, payments, amount, map_from_entries(list((type, n) ORDER BY type)) AS shared
+FROM p JOIN s USING (src, dst) GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------- spectral communities
 
 def spectral_payment_communities(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 30,
