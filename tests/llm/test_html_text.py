@@ -1,7 +1,10 @@
 import itertools
 import random
+import time
 
-from tessera.llm.html_text import extract_text, main_text, minimum_cut
+import pytest
+
+from tessera.llm.html_text import START, block_weights, extract_text, fit_weights, main_text, minimum_cut
 
 LONG = "A calm river runs past the old mill, and people still come here to fish on quiet summer mornings."
 
@@ -44,3 +47,33 @@ def test_odd_pages(spark):
     assert [got[i] for i in (1, 2, 3, 4, 5, 6)] == ["", "", "", "a < b", "", ""]
     assert got[7] == " ".join(["word word"] * 30_000)
     assert extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("inside,text", [
+    ("<button-group><p>One.</p></button-group><p>Two.</p>", "One. Two."),
+    ("<p>One.</p><button>Send<p>Two.</p><p>Three.</p>", "One. Two. Three."),
+    ("<button>Send<p>One.</p><button>Send</button><p>Two.</p>", "One. Two."),
+    ("<select><option>A<option>B</select><p>One.</p><svg><text>no</text></svg><p>Two.</p>", "One. Two."),
+    ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>", "So x=2 holds."),
+    ('<section class="market-share"><p>One.</p></section><div id=search-theory><p>Two.</p></div>', "One. Two."),
+    ('<div class="top-ad"><p>No.</p></div><div class="acme-sidebar"><p>No.</p></div><p>One.</p>', "One."),
+    ('<p title="a > b">One.</p><p title="open>Two.</p>', "One. Two."),
+    ("<script>if (a</b/.test(c)) {}</script ><p>One.</p><title>No", "One."),
+])
+def test_only_boilerplate_goes(inside, text):
+    assert main_text(f"<body><nav>Menu</nav><article>{inside}</article></body>") == text
+
+
+def test_open_quotes_take_linear_time():
+    for piece in ('<a href="x>', "<p title='\"", "<b \"'", "<button", "<button>", "<!", "<svg>a"):
+        start = time.process_time()
+        main_text(piece * 40_000)
+        assert time.process_time() - start < 5, piece
+
+
+def test_weights_come_from_marked_pages(spark):
+    page = f"<nav>{'<p>Short words here</p>' * 9}</nav><article>{f'<div>{LONG}</div>' * 9}</article>"
+    pages = spark.createDataFrame([(page,)] * 20 + [(None,)], "html string")
+    weights = block_weights(pages)
+    assert weights[0] > START[0] and weights[2] < START[2]
+    assert block_weights(spark.createDataFrame([("<p>No marks</p>",)], "html string")) == START == fit_weights({})
