@@ -445,10 +445,10 @@ def related_payments(transfers: DataFrame, links: DataFrame) -> DataFrame:
     The attributes of the account that has fewer of them are looked up at the other one, so a hub's are not unfolded for each
     of its partners. Both lookups spread hot accounts over several tasks.
     """
-    owned = (links.select("src", "dst").union(links.select("dst", "src")).toDF("account", "attribute")
-             .filter((G.vertex_type("account") == 11) & (G.vertex_type("attribute") != 11)).distinct())
-    paid = transfers.filter("src != dst").groupBy("src", "dst").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
+    owned = I.materialize(links.select("src", "dst").union(links.select("dst", "src")).toDF("account", "attribute")
+                          .filter((G.vertex_type("account") == 11) & (G.vertex_type("attribute") != 11)).distinct())
+    paid = I.materialize(transfers.filter("src != dst").groupBy("src", "dst").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum(F.coalesce("amount", F.lit(0))).alias("amount")))
     pairs = paid.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     sizes = owned.groupBy("account").agg(F.count(F.lit(1)).alias("n"))
     for side in ("a", "b"):
