@@ -21,7 +21,7 @@ from tessera.streaming.messages import decode, identifier_sets, rejects
 BUS_TABLE = "risk_messages"
 
 
-def bus_files(data_dir: str, max_files_per_trigger: int = 1) -> BusSource:
+def bus_files(data_dir: str, max_files_per_trigger: int | None = None) -> BusSource:
     """The bus table of a data folder, one file or a folder of files, as a stream source."""
     # as a pattern with one match, since a stream's plain path must be a folder
     path = table_path(data_dir, BUS_TABLE)
@@ -50,7 +50,7 @@ def order_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_link_stream(spark: SparkSession, data_dir: str, job_root: str | None = None,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """One restartable stream over all topics; returns every link written so far under ``job_root``.
 
     Calling it again with the same ``job_root`` resumes from the checkpoints: nothing is read twice.
@@ -171,7 +171,7 @@ def link_graph_increment(spark: SparkSession, data_dir: str, job_root: str | Non
     root = job_root or job_dir(spark, "link_graph_increment")
     graph = os.path.join(root, "graph")
     create_graph(read_table(spark, data_dir, "identity_edges"), graph)
-    links = identity_link_stream(spark, data_dir, os.path.join(root, "stream"), max_files_per_trigger=16)
+    links = identity_link_stream(spark, data_dir, os.path.join(root, "stream"))
     rows = materialize(graph_rows(links, read_table(spark, data_dir, "entities")))
     rows.filter("src is null").select("account", "dst", "edge_ts", "source").write.parquet(os.path.join(root, "rejected_links"))
     rows = rows.filter("src is not null").drop("account")

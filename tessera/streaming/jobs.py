@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from tessera.streaming.messages import BUS_SCHEMA, LINK_COLUMNS, RECORD_KEY, all
 REDELIVERY_HORIZON: str | None = None
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Files that the links of one day and source may take in a micro-batch; several, so that a busy day is no single task.
+FILES_PER_DAY = 8
+
 EXTRACTORS = {"login": login_links, "register": register_links, "order": order_links}
 
 
@@ -34,15 +38,17 @@ EXTRACTORS = {"login": login_links, "register": register_links, "order": order_l
 class BusSource:
     """Where bus records come from.
 
-    ``kind='files'``: Parquet files with the bus schema under ``path`` (matching ``glob``), taken at most
-    ``max_files_per_trigger`` per micro-batch. ``kind='kafka'``: topics on ``servers``, starting from the earliest
+    ``kind='files'``: Parquet files with the bus schema under ``path`` (matching ``glob``). A micro-batch takes whole
+    files up to ``max_bytes_per_trigger``, or ``max_files_per_trigger`` of them where that is given. Every micro-batch
+    costs the same jobs and state commits, so a bound by size keeps many small files cheap. ``kind='kafka'``: topics on ``servers``, starting from the earliest
     offsets when no checkpoint exists, at most ``max_offsets_per_trigger`` records per micro-batch (needs the Kafka
     connector on the classpath).
     """
     path: str | None = None
     glob: str | None = None
     kind: str = "files"
-    max_files_per_trigger: int = 1
+    max_files_per_trigger: int | None = None
+    max_bytes_per_trigger: int = 512 << 20
     servers: str | None = None
     topics: tuple[str, ...] = ("login", "register", "order")
     max_offsets_per_trigger: int | None = None
@@ -60,8 +66,11 @@ def read_bus(spark: SparkSession, source: BusSource) -> DataFrame:
         return k.select("topic", F.col("partition").alias("kpartition"), F.col("offset").alias("koffset"),
                         F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("payload"),
                         F.col("timestamp").alias("recv_ts"))
-    reader = spark.readStream.format("parquet").schema(BUS_SCHEMA).option("maxFilesPerTrigger",
-                                                                          source.max_files_per_trigger)
+    reader = spark.readStream.format("parquet").schema(BUS_SCHEMA)
+    if source.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", source.max_bytes_per_trigger)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
     return reader.load(source.path)
@@ -161,25 +170,20 @@ def run_link_stream(spark: SparkSession, source: BusSource, job: LinkJob, topics
     drained and return, otherwise return the running queries."""
     keep_state_on_disk(spark)
     records = read_bus(spark, source).filter(F.col("topic").isin(*topics))
-    unique = deduplicated(records)
-    decoded = decode(unique)
-    if set(topics) == {"login", "register", "order"}:
-        links = all_links(decoded)
-    else:
-        links = None
-        for t in topics:
-            part = EXTRACTORS[t](decoded)
-            links = part if links is None else links.unionByName(part)
+    decoded = decode(deduplicated(records))
+    links = reduce(DataFrame.unionByName, [EXTRACTORS[t](decoded) for t in topics])
+    # a day's links go to a few files of each micro-batch, not to one from every task
+    links = (links.select(*LINK_COLUMNS).withColumn("day", F.to_date("event_time"))
+             .repartition("day", "source", F.pmod(F.xxhash64("account", "attr_value", "event_time"), F.lit(FILES_PER_DAY))))
     trig = {"availableNow": True} if available_now else {"processingTime": processing_time or "30 seconds"}
     queries = [
-        (links.select(*LINK_COLUMNS).withColumn("day", F.to_date("event_time"))
-         .writeStream.format("parquet").partitionBy("day", "source").outputMode("append")
+        (links.writeStream.format("parquet").partitionBy("day", "source").outputMode("append")
          .option("path", job.links).option("checkpointLocation", job.checkpoint("links")).trigger(**trig).start()),
         (rejects(decoded).writeStream.format("parquet").outputMode("append").option("path", job.rejects)
          .option("checkpointLocation", job.checkpoint("rejects")).trigger(**trig).start()),
     ]
     if with_ledger:
-        queries.append(unique.writeStream.foreachBatch(_ledger_writer(job.ledger))
+        queries.append(deduplicated(records).writeStream.foreachBatch(_ledger_writer(job.ledger))
                        .option("checkpointLocation", job.checkpoint("ledger")).trigger(**trig).start())
     if available_now:
         for q in queries:

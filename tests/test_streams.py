@@ -5,7 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tessera.streaming.jobs import BusSource, LinkJob, deduplicated, read_ledger, read_links, run_link_stream
+from tessera.streaming.jobs import (FILES_PER_DAY, BusSource, LinkJob, committed_versions, deduplicated, read_ledger,
+                                    read_links, run_link_stream)
 from tessera.streaming.messages import BUS_SCHEMA, LINK_COLUMNS, all_links, decode, rejects
 
 # made-up bus records for the test (ids, phones and addresses are invented)
@@ -81,3 +82,33 @@ def test_bus_table_as_file_or_folder(spark, tmp_path):
     assert links(quiet) == []
     assert message_offset_ledger(spark, folder).agg(F.sum("records")).first()[0] == 8
     assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    """Micro-batches are bounded by size, and a day's links take a few files, however many files and tasks there are."""
+    bus = f"{tmp_path}/bus"
+    _records(spark).repartition(7, "kpartition", "koffset", "topic").write.parquet(bus)
+    parts = len([f for f in os.listdir(bus) if f.endswith(".parquet")])
+    for name, source, batches in (("all", BusSource(path=bus), 1), ("each", BusSource(path=bus, max_bytes_per_trigger=1), parts)):
+        job = LinkJob(f"{tmp_path}/{name}")
+        run_link_stream(spark, source, job)
+        # the last version may come from a batch without records, which only settles state
+        assert batches <= len(committed_versions(spark, job.ledger)) <= batches + 1 and parts > 2
+        assert read_links(spark, job).count() == 15
+        assert read_ledger(spark, job.ledger).agg(F.sum("records")).first()[0] == 8
+
+
+def test_busy_day_takes_a_bounded_number_of_files(spark, tmp_path):
+    # made-up logins of one day
+    body = F.concat(F.lit('{"uid":"7'), "id", F.lit('","lt":"2026-03-01 10:00:00","ip":"10.0.0.1"}'))
+    spark.range(400).select(
+        F.lit("login").alias("topic"), F.lit(0).alias("kpartition"), F.col("id").alias("koffset"), F.lit(None).cast("string").alias("msg_key"),
+        body.alias("payload"), F.lit("2026-03-01").cast("timestamp").alias("recv_ts")).write.parquet(f"{tmp_path}/bus")
+    job, parts = LinkJob(f"{tmp_path}/job"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(2 * FILES_PER_DAY))
+    try:
+        run_link_stream(spark, BusSource(path=f"{tmp_path}/bus"), job, ("login",), with_ledger=False)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    links = read_links(spark, job)
+    assert links.count() == 400 and 1 < len(links.inputFiles()) <= FILES_PER_DAY
