@@ -42,18 +42,21 @@ PHONE_KEY = 7171
 LINK_COLUMNS = ["account", "event_time", "attr_value", "attr_type", "source"]
 
 
-def payload_object(payload: Column) -> Column:
-    """The payload as a VARIANT object, unwrapping one level of JSON string; NULL when unreadable."""
-    v = F.try_parse_json(payload)
-    kind = F.schema_of_variant(v)
-    inner = F.try_parse_json(F.try_variant_get(v, "$", "string"))
-    return (F.when(kind.startswith("OBJECT"), v)
-            .when((kind == "STRING") & F.schema_of_variant(inner).startswith("OBJECT"), inner))
+def once(value: Column) -> Column:
+    """``value`` as a generated column: later filters and columns read it instead of computing it again."""
+    return F.explode(F.array(value))
+
+
+def _is_object(v: Column) -> Column:
+    return F.schema_of_variant(v).startswith("OBJECT")
 
 
 def decode(raw: DataFrame) -> DataFrame:
-    """Add ``_obj`` (the payload object, NULL if unreadable)."""
-    return raw.withColumn("_obj", payload_object(F.col("payload")))
+    """Add ``_obj``: the payload as a VARIANT object, one level of JSON string unwrapped, NULL if unreadable."""
+    parsed = raw.select("*", once(F.try_parse_json("payload")).alias("_v"))
+    unwrapped = F.when(F.schema_of_variant("_v") == "STRING", F.try_parse_json(F.try_variant_get("_v", "$", "string")))
+    parsed = parsed.select("*", once(F.when(_is_object(F.col("_v")), F.col("_v")).otherwise(unwrapped)).alias("_o"))
+    return parsed.select(*raw.columns, once(F.when(_is_object(F.col("_o")), F.col("_o"))).alias("_obj"))
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
@@ -76,10 +79,11 @@ def _finish(df: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataFrame
 def _profile_links(decoded: DataFrame, topic: str, schema: str, time_field: str, time_format: str,
                    fields: list[tuple[str, int]], source: str, keep: tuple[str, ...]) -> DataFrame:
     m = (decoded.filter((F.col("topic") == topic) & F.col("_obj").isNotNull())
-         .select(F.try_variant_get("_obj", "$", schema).alias("m"), *keep))
+         .select(once(F.try_variant_get("_obj", "$", schema)).alias("m"), *keep))
     uid = strip(F.col("m.uid"))
     when = F.try_to_timestamp(F.col(f"m.{time_field}"), F.lit(time_format)).cast("timestamp")
-    m = m.select(uid.alias("_uid"), when.alias("_t"), "m", *keep).filter(
+    m = m.select(once(F.struct(uid.alias("_uid"), when.alias("_t"))).alias("_k"), "m", *keep).select(
+        "_k.*", "m", *keep).filter(
         F.col("_uid").isNotNull() & (F.col("_uid") != "") & F.col("_t").isNotNull())
     rows = m.select(*_attr_links(F.concat(F.lit("11"), F.col("_uid")), F.col("_t"),
                                  [(F.col(f"m.{f}"), code) for f, code in fields], source), *keep)
@@ -112,7 +116,7 @@ def order_time(text: Column) -> Column:
 def order_links(decoded: DataFrame, phone_key: int = PHONE_KEY) -> DataFrame:
     """Order record -> links of its first IP (18), address codes (15), restored phone (12) and address (16)."""
     m = (decoded.filter((F.col("topic") == "order") & F.col("_obj").isNotNull())
-         .select(F.try_variant_get("_obj", "$", ORDER_SCHEMA).alias("m")))
+         .select(once(F.try_variant_get("_obj", "$", ORDER_SCHEMA)).alias("m")))
     pid = strip(F.col("m.profileId"))
     ips = strip(F.col("m.orderInfo.submittedIpAddress"))
     m = m.select(pid.alias("_pid"), order_time(F.col("m.creationDate")).alias("_t"), ips.alias("_ips"),
@@ -135,7 +139,7 @@ def all_links(decoded: DataFrame) -> DataFrame:
 def identifier_sets(decoded: DataFrame) -> DataFrame:
     """Per account (trimmed uid) of login and registration records: sorted distinct devices, phones and IPs."""
     m = (decoded.filter(F.col("topic").isin("login", "register") & F.col("_obj").isNotNull())
-         .select(F.try_variant_get("_obj", "$", REGISTER_SCHEMA).alias("m")))
+         .select(once(F.try_variant_get("_obj", "$", REGISTER_SCHEMA)).alias("m")))
     m = m.select(strip(F.col("m.uid")).alias("uid"), strip(F.col("m.id")).alias("d"),
                  strip(F.col("m.ph")).alias("p"), strip(F.col("m.ip")).alias("i"))
     m = m.filter(F.col("uid").isNotNull() & (F.col("uid") != ""))
