@@ -170,8 +170,9 @@ def run_link_stream(spark: SparkSession, source: BusSource, job: LinkJob, topics
     drained and return, otherwise return the running queries."""
     keep_state_on_disk(spark)
     records = read_bus(spark, source).filter(F.col("topic").isin(*topics))
-    decoded = decode(deduplicated(records))
-    links = reduce(DataFrame.unionByName, [EXTRACTORS[t](decoded) for t in topics])
+    # each topic is filtered before its keys are remembered, so no key is kept once for every topic
+    links = reduce(DataFrame.unionByName,
+                   [EXTRACTORS[t](decode(deduplicated(records.filter(F.col("topic") == t)))) for t in topics])
     # a day's links go to a few files of each micro-batch, not to one from every task
     links = (links.select(*LINK_COLUMNS).withColumn("day", F.to_date("event_time"))
              .repartition("day", "source", F.pmod(F.xxhash64("account", "attr_value", "event_time"), F.lit(FILES_PER_DAY))))
@@ -179,7 +180,7 @@ def run_link_stream(spark: SparkSession, source: BusSource, job: LinkJob, topics
     queries = [
         (links.writeStream.format("parquet").partitionBy("day", "source").outputMode("append")
          .option("path", job.links).option("checkpointLocation", job.checkpoint("links")).trigger(**trig).start()),
-        (rejects(decoded).writeStream.format("parquet").outputMode("append").option("path", job.rejects)
+        (deduplicated(rejects(decode(records))).writeStream.format("parquet").outputMode("append").option("path", job.rejects)
          .option("checkpointLocation", job.checkpoint("rejects")).trigger(**trig).start()),
     ]
     if with_ledger:
