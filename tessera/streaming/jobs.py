@@ -184,7 +184,7 @@ def run_link_stream(spark: SparkSession, source: BusSource, job: LinkJob, topics
          .option("checkpointLocation", job.checkpoint("rejects")).trigger(**trig).start()),
     ]
     if with_ledger:
-        queries.append(deduplicated(records).writeStream.foreachBatch(_ledger_writer(job.ledger))
+        queries.append(deduplicated(records.select(*RECORD_KEY, "recv_ts")).writeStream.foreachBatch(_ledger_writer(job.ledger))
                        .option("checkpointLocation", job.checkpoint("ledger")).trigger(**trig).start())
     if available_now:
         for q in queries:
