@@ -1,7 +1,7 @@
 """Graph operators on small hand-made graphs, checked against known answers and brute force."""
 
 import random
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +151,24 @@ def test_label_propagation_ties_go_to_smallest(spark):
     e = edges(spark, "1>2 2>3")
     got = as_dict(I.label_propagation(e.select("src", "dst"), rounds=1), "vid", "label")
     assert got == {1: 2, 2: 1, 3: 2}
+
+
+def test_two_hops_in_many_blocks(spark, monkeypatch):
+    """Hubs, repeated links and self-links, in blocks of few links; paths of two links are never joined into rows."""
+    rng = random.Random(3)
+    links = [(11_000 + i, rng.choice([17_000, 17_001, 18_000 + i % 7])) for i in range(60)] + [(11_001, 11_001), (17_000, 11_000)]
+    links += links[:9] + [(rng.randrange(11_000, 11_060), rng.randrange(18_000, 18_007)) for _ in range(40)]
+    near = defaultdict(set)
+    for a, b in links:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    want = {(v, o) for v in near for m in near[v] for o in near[m] if o != v and o not in near[v]}
+    e = spark.createDataFrame(links, "src long, dst long")
+    for size in (G.BLOCK_LINKS, 40):
+        monkeypatch.setattr(G, "BLOCK_LINKS", size)
+        pairs = G.two_hop_pairs(e)
+        assert sorted(map(tuple, pairs.collect())) == sorted(want)
+        assert "Join" not in pairs._jdf.queryExecution().toString()
+        counts = {(r.vid, r.other_type): r.neighbors for r in G.two_hop_counts(e).collect()}
+        assert counts == Counter((v, o // 1000) for v, o in want)
