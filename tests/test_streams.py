@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.streaming.jobs import (FILES_PER_DAY, BusSource, LinkJob, committed_versions, deduplicated, read_ledger,
                                     read_links, run_link_stream)
-from tessera.streaming.messages import BUS_SCHEMA, LINK_COLUMNS, all_links, decode, rejects
+from tessera.streaming.messages import BUS_SCHEMA, LINK_COLUMNS, all_links, decode, order_links, rejects
 
 # made-up bus records for the test (ids, phones and addresses are invented)
 LOGIN = '{"id":"DEV1","uid":" 200000000001 ","ph":"13800000000","lt":"2026-03-01 10:00:00","ip":"10.0.0.1","un":"Ann","fromType":"app"}'
@@ -112,3 +112,17 @@ def test_busy_day_takes_a_bounded_number_of_files(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", parts)
     links = read_links(spark, job)
     assert links.count() == 400 and 1 < len(links.inputFiles()) <= FILES_PER_DAY
+
+
+def test_payloads_are_parsed_once(spark):
+    """The whole payload and a text in it are each parsed in one place of the plan, for all fields and filters."""
+    plan = order_links(decode(_records(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.count("parseJson") == 2
+
+
+def test_keys_are_remembered_once(spark, tmp_path):
+    """Each record is in the state of one topic's links, and only unreadable ones are in that of the rejects."""
+    _records(spark).write.parquet(f"{tmp_path}/bus")
+    links, unread, _ = run_link_stream(spark, BusSource(path=f"{tmp_path}/bus"), LinkJob(f"{tmp_path}/job"))
+    kept = [max(sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in q.recentProgress) for q in (links, unread)]
+    assert kept == [8, 3]
