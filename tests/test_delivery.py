@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.aggregates import register_streaks
 from tessera.operators.iterative import nearest_labelled
-from tessera.operators.matrices import multiply
+from tessera.operators.matrices import best_products, multiply
 from tessera.plans import identity
 from tessera.sources.writers import FolderWriter, deliver
 
@@ -77,6 +77,21 @@ def test_product_equals_numpy(spark, shape, group):
     assert np.allclose(got, a @ b)
 
 
+@pytest.mark.parametrize("held,block_rows", [(1 << 22, 1 << 16), (40, 7)])
+def test_best_products_equal_the_whole_product(spark, held, block_rows):
+    rng = np.random.default_rng(5)
+    a, b = rng.normal(size=(20, 15)).round(1), rng.normal(size=(15, 15)).round(1)
+    known, linked = rng.random(a.shape) < 0.4, rng.random(b.shape) < 0.6
+    a[0, known[0]] = 0  # entries that are 0 take their columns out too
+    table = lambda m, has: spark.createDataFrame([(int(i), int(j), float(m[i, j])) for i, j in zip(*np.nonzero(has))],
+                                                 "i long, j long, value double")
+    scores = np.where(known, 0, (a * known) @ (b * linked)).round(6)
+    want = {(i, n + 1, j, scores[i, j]) for i in range(20)
+            for n, j in enumerate(sorted(np.flatnonzero(scores[i] > 0).tolist(), key=lambda j: (-scores[i, j], j))[:3])}
+    got = best_products(table(a, known), table(b, linked), 3, held=held, block_rows=block_rows).collect()
+    assert {(r.i, r.position, r.j, round(r.score, 6)) for r in got} == want and len(got) == len(want)
+
+
 def _spread(pairs, marked):
     near = {}
     for a, b in pairs:
