@@ -1,6 +1,7 @@
 """Graph operators on small hand-made graphs, checked against known answers and brute force."""
 
 import random
+import statistics
 from collections import Counter, defaultdict, deque
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.operators import iterative as I
+from tessera.plans import payments
 
 
 def edges(spark, text):
@@ -172,3 +174,29 @@ def test_two_hops_in_many_blocks(spark, monkeypatch):
         assert "Join" not in pairs._jdf.queryExecution().toString()
         counts = {(r.vid, r.other_type): r.neighbors for r in G.two_hop_counts(e).collect()}
         assert counts == Counter((v, o // 1000) for v, o in want)
+
+
+def test_path_lengths_equal_a_search_from_each_vertex(spark, monkeypatch, tmp_path):
+    """Sources fill several rows of bits; pairs of two sampled vertices count once."""
+    monkeypatch.setattr(I, "HOP_WORDS", 1)
+    rng = random.Random(8)
+    links = {(rng.randrange(150), rng.randrange(150)) for _ in range(170)}
+    near = {v: set() for link in links for v in link}
+    for a, b in links - {(a, b) for a, b in links if a == b}:
+        near[a].add(b)
+        near[b].add(a)
+    pairs = {}
+    for start in near:
+        front, seen, far = {start}, {start}, 0
+        while front:
+            pairs.update({(min(start, v), max(start, v)): far for v in front})
+            front = {n for v in front for n in near[v]} - seen
+            seen |= front
+            far += 1
+    spark.createDataFrame(sorted(links), "src long, dst long").write.parquet(str(tmp_path / "transfers.parquet"))
+    got = payments.sampled_path_lengths(spark, str(tmp_path), fraction=1.0).collect()
+    assert {r.distance: r.pairs for r in got} == Counter(pairs.values())
+    lengths = [d for d in pairs.values() if d]
+    for r in got:
+        assert (r.nonzero_pairs, r.max_length) == (len(lengths), max(lengths))
+        assert abs(r.mean_length - statistics.mean(lengths)) < 1e-9 and abs(r.stddev_length - statistics.stdev(lengths)) < 1e-9
