@@ -16,7 +16,7 @@ from tessera.sources.tables import read_table, table_path
 from tessera.streaming.alerts import AlertJob, read_alerts, run_alert_stream
 from tessera.streaming.graph_store import create_graph, graph_rows, merge_day, read_graph
 from tessera.streaming.jobs import BusSource, LinkJob, deduplicated, read_ledger, read_links, run_link_stream
-from tessera.streaming.messages import decode, identifier_sets, rejects
+from tessera.streaming.messages import RECORD_KEY, decode, identifier_sets, once, rejects
 
 BUS_TABLE = "risk_messages"
 
@@ -85,14 +85,15 @@ def message_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and event day: distinct records, those with a time of day, and how many seconds they arrived late.
 
     Records with an unreadable payload or event time count under the NULL day. Bare dates have a day but no delay.
+    Payloads are read once and where they lie: only days and delays travel.
     """
-    records = decode(deduplicated(read_table(spark, data_dir, BUS_TABLE).filter(F.col("topic").isin(*TIME_FIELDS))))
+    records = decode(read_table(spark, data_dir, BUS_TABLE).filter(F.col("topic").isin(*TIME_FIELDS)))
     text = F.lit(None).cast("string")
     for topic, field in TIME_FIELDS.items():
         text = F.when(F.col("topic") == topic, F.try_variant_get("_obj", f"$.{field}", "string")).otherwise(text)
     late = F.unix_micros(F.col("recv_ts").cast("timestamp")) - F.unix_micros(event_time(F.col("_text")))
-    times = records.withColumn("_text", text).select("topic", event_day(F.col("_text")).alias("event_day"),
-                                                     (late / 1e6).alias("delay"))
+    times = materialize(deduplicated(records.select("*", once(text).alias("_text")).select(
+        *RECORD_KEY, event_day(F.col("_text")).alias("event_day"), (late / 1e6).alias("delay"))).drop("kpartition", "koffset"))
     report = times.groupBy("topic", "event_day").agg(F.count("*").alias("records"), F.count("delay").alias("timed"),
                                                      F.max("delay").alias("max_delay"))
     delays = exact_percentiles(times, ["topic", "event_day"], "delay", {"median_delay": 0.5, "p99_delay": 0.99})

@@ -10,6 +10,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.iterative import materialize
+from tessera.plans import messages
 from tessera.plans.messages import device_burst_alerts, link_graph_increment
 from tessera.streaming.alerts import HOURS, AlertJob, read_late_links
 from tessera.streaming.graph_store import create_graph, merge_day, read_graph
@@ -98,3 +100,10 @@ def test_links_become_rows_of_the_graph(spark, tmp_path):
     assert sorted((r.src, r.dst, r.weight, r.type_pair, r.day) for r in got) == [
         (117, d, 0.0, t, "2026-03-01") for d, t in sorted([(174, "11-17"), (by_text, "11-18")])]
     assert spark.read.parquet(os.path.join(tmp_path, "job", "rejected_links")).select("account").distinct().count() == 2
+
+
+def test_delays_are_worked_out_before_records_travel(spark, data_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(messages, "materialize", lambda df: written.append(df.columns) or materialize(df))
+    assert messages.message_delay_report(spark, data_dir).count() > 3
+    assert written == [["topic", "event_day", "delay"]]
