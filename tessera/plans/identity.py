@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.functions.identity import fingerprint, stable_id
-from tessera.operators.graph import (adjacency, degrees, endpoints, expand, ego_network, subgraph, triplets,
+from tessera.operators.graph import (adjacency, degrees, endpoints, expand, ego_network, reached_counts, subgraph, triplets,
                                      two_hop_counts, two_hop_pairs, vertex_type)
 from tessera.operators.iterative import connected_components, materialize, nearest_labelled
 from tessera.operators.relational import strip, top_k
@@ -417,7 +417,10 @@ DEVICE_COUNTERS = ["fpRelLoginUserInAll", "fpRelRegUserInAll", "fpRelUserInAll",
 
 
 def device_counters(edges: DataFrame, entities: DataFrame) -> DataFrame:
-    """Per device, the six relation counters as ``(ufpd, column_name, column_value)`` rows, zeros dropped."""
+    """Per device, the six relation counters as ``(ufpd, column_name, column_value)`` rows, zeros dropped.
+
+    The attributes of a device's accounts are counted block by block, so a busy account's never meet all its devices as rows.
+    """
     e = edges.distinct()
     dev = e.filter(F.col("type_pair") == "11-17").select(F.col("src").alias("acct"), F.col("dst").alias("device"),
                                                         "source")
@@ -425,13 +428,11 @@ def device_counters(edges: DataFrame, entities: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("source") == "login", F.col("acct"))).alias("fpRelLoginUserInAll"),
         F.count_distinct(F.when(F.col("source") == "reg", F.col("acct"))).alias("fpRelRegUserInAll"),
         F.count_distinct("acct").alias("fpRelUserInAll"))
-    attrs = (e.select(F.col("src").alias("acct"), F.col("dst").alias("attr"))
-             .withColumn("_t", vertex_type("attr")).filter(F.col("_t").isin(12, 18, 15)).distinct())
-    reach = salted_join(dev.select("device", "acct").distinct(), attrs, "acct")
-    reached = reach.groupBy("device").agg(
-        F.count_distinct(F.when(F.col("_t") == 12, F.col("attr"))).alias("fpRelMobileInAll"),
-        F.count_distinct(F.when(F.col("_t") == 18, F.col("attr"))).alias("fpRelIpInAll"),
-        F.count_distinct(F.when(F.col("_t") == 15, F.col("attr"))).alias("fpRelAddressInAll"))
+    attrs = e.select(F.col("src").alias("v"), F.col("dst").alias("n")).filter(vertex_type("n").isin(12, 18, 15)).distinct()
+    kinds = dict(zip(DEVICE_COUNTERS[3:], (12, 18, 15)))
+    reached = (reached_counts(dev.select(F.col("device").alias("v"), F.col("acct").alias("n")).distinct(), attrs)
+               .groupBy(F.col("vid").alias("device"))
+               .agg(*[F.sum(F.when(F.col("other_type") == t, F.col("neighbors"))).alias(n) for n, t in kinds.items()]))
     counters = users.join(reached, "device", "left").fillna(0, subset=DEVICE_COUNTERS[3:])
     names = entities.select(F.col("vid").alias("device"), F.trim("value_text").alias("_text"))
     counters = counters.join(names, "device", "left").withColumn(
@@ -444,7 +445,8 @@ def device_counters(edges: DataFrame, entities: DataFrame) -> DataFrame:
 def device_profile_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             transport: str = "files") -> DataFrame:
     """Relation counters per device fingerprint, published as JSON messages keyed by the fingerprint."""
-    rows = device_counters(_edges(spark, data_dir), _entities(spark, data_dir))
+    # written, since messages and result both read them
+    rows = materialize(device_counters(_edges(spark, data_dir), _entities(spark, data_dir)))
     publish_messages(rows, "ufpd", out_dir or job_dir(spark, "device_profile_messages"), transport=transport)
     return rows
 

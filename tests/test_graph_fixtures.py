@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.operators import iterative as I
-from tessera.plans import payments
+from tessera.plans import identity, payments
 
 
 def edges(spark, text):
@@ -200,3 +200,19 @@ def test_path_lengths_equal_a_search_from_each_vertex(spark, monkeypatch, tmp_pa
     for r in got:
         assert (r.nonzero_pairs, r.max_length) == (len(lengths), max(lengths))
         assert abs(r.mean_length - statistics.mean(lengths)) < 1e-9 and abs(r.stddev_length - statistics.stdev(lengths)) < 1e-9
+
+
+def test_device_counters_never_join_paths(spark, monkeypatch):
+    """An account shared by devices and attributes; an attribute reached over two accounts counts once."""
+    rows = [(11_001, 17_000 + i, "login", "11-17") for i in range(6)] + [(11_002, 17_000, "reg", "11-17")]
+    rows += [(a, 12_000 + i, "login", "11-12") for a in (11_001, 11_002) for i in range(4)] + [(11_002, 18_000, "reg", "11-18")]
+    e = spark.createDataFrame(rows + rows[:3], "src long, dst long, source string, type_pair string")
+    names = spark.createDataFrame([(17_000, " made-up device ")], "vid long, value_text string")
+    found = []
+    monkeypatch.setattr(identity, "reached_counts", lambda *links: found.append(G.reached_counts(*links)) or found[-1])
+    got = {(r.ufpd, r.column_name): r.column_value for r in identity.device_counters(e, names).collect()}
+    want = {(str(17_000 + i), c): n for i in range(1, 6)
+            for c, n in (("fpRelLoginUserInAll", 1), ("fpRelUserInAll", 1), ("fpRelMobileInAll", 4))}
+    first = {"fpRelLoginUserInAll": 1, "fpRelRegUserInAll": 1, "fpRelUserInAll": 2, "fpRelMobileInAll": 4, "fpRelIpInAll": 1}
+    assert got == want | {("made-up device", c): n for c, n in first.items()}
+    assert "Join" not in found[0]._jdf.queryExecution().toString()
