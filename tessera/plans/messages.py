@@ -14,7 +14,7 @@ from tessera.operators.iterative import materialize
 from tessera.session import job_dir
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming.alerts import AlertJob, read_alerts, run_alert_stream
-from tessera.streaming.graph_store import create_graph, graph_rows, merge_day, read_graph
+from tessera.streaming.graph_store import by_day, create_graph, graph_rows, merge_day, read_graph
 from tessera.streaming.jobs import BusSource, LinkJob, deduplicated, read_ledger, read_links, run_link_stream
 from tessera.streaming.messages import RECORD_KEY, decode, identifier_sets, once, rejects
 
@@ -175,7 +175,6 @@ def link_graph_increment(spark: SparkSession, data_dir: str, job_root: str | Non
     links = identity_link_stream(spark, data_dir, os.path.join(root, "stream"))
     rows = materialize(graph_rows(links, read_table(spark, data_dir, "entities")))
     rows.filter("src is null").select("account", "dst", "edge_ts", "source").write.parquet(os.path.join(root, "rejected_links"))
-    rows = rows.filter("src is not null").drop("account")
-    for day, in rows.select(F.to_date("edge_ts")).distinct().collect():
-        merge_day(graph, rows, day)
+    for day, links in by_day(rows.filter("src is not null").drop("account"), os.path.join(root, "new_links")):
+        merge_day(graph, links, day)
     return read_graph(spark, graph)

@@ -7,6 +7,7 @@ extends a single partition, and nothing is rewritten. Merging a day again finds
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,15 @@ def graph_rows(links: DataFrame, entities: DataFrame) -> DataFrame:
                     F.date_format("event_time", "yyyy-MM-dd").alias("day")).distinct())
 
 
+def by_day(rows: DataFrame, path: str) -> Iterator[tuple[datetime.date, DataFrame]]:
+    """Each event day and its rows, from files that are kept by day under ``path``: a day's merge reads no other day."""
+    (rows.withColumn(PARTITION, F.to_date("edge_ts")).repartition(PARTITION, F.pmod(F.xxhash64("src", "dst"), F.lit(8)))
+     .write.partitionBy(PARTITION).parquet(path))
+    stored = rows.sparkSession.read.schema(f"{rows.schema.toDDL()}, {PARTITION} date").parquet(path)
+    for day, in sorted(stored.select(PARTITION).distinct().collect()):
+        yield day, stored.filter(F.col(PARTITION) == F.lit(day)).drop(PARTITION)
+
+
 def merge_day(path: str, rows: DataFrame, day: datetime.date) -> None:
     """Add those rows of one event day that the stored graph at ``path`` doesn't hold yet."""
     stored = rows.sparkSession.read.schema(SCHEMA).parquet(path)

@@ -14,7 +14,7 @@ from tessera.operators.iterative import materialize
 from tessera.plans import messages
 from tessera.plans.messages import device_burst_alerts, link_graph_increment
 from tessera.streaming.alerts import HOURS, AlertJob, read_late_links
-from tessera.streaming.graph_store import create_graph, merge_day, read_graph
+from tessera.streaming.graph_store import by_day, create_graph, merge_day, read_graph
 from tessera.streaming.jobs import committed_versions, version_path
 from tessera.streaming.messages import BUS_SCHEMA
 
@@ -107,3 +107,12 @@ def test_delays_are_worked_out_before_records_travel(spark, data_dir, monkeypatc
     monkeypatch.setattr(messages, "materialize", lambda df: written.append(df.columns) or materialize(df))
     assert messages.message_delay_report(spark, data_dir).count() > 3
     assert written == [["topic", "event_day", "delay"]]
+
+
+def test_a_days_merge_reads_no_other_day(spark, tmp_path):
+    times = [dt.datetime(2026, 3, d, 5) for d in (2, 1, 2)]
+    rows = spark.createDataFrame([(i, 7, t) for i, t in enumerate(times)], "src long, dst long, edge_ts timestamp")
+    days = list(by_day(rows, str(tmp_path / "days")))
+    assert [(d.day, sorted(r.src for r in links.collect())) for d, links in days] == [(1, [1]), (2, [0, 2])]
+    plan = days[0][1]._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_day" in plan
