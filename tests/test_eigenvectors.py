@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tessera.operators import iterative
 from tessera.operators.iterative import NotConverged, laplacian_eigenvectors
 
 
@@ -18,3 +19,18 @@ def test_smallest_eigenvectors_of_groups_beside_a_hub(spark):
     assert np.allclose(np.diag(x.T @ matrix @ x), np.linalg.eigvalsh(matrix)[:3], atol=1e-3)
     with pytest.raises(NotConverged):
         laplacian_eigenvectors(adj, 3, max_rounds=1)
+
+
+def test_a_large_hub_does_not_slow_the_eigenvectors_down(spark, monkeypatch):
+    written, write = [], iterative.materialize
+    monkeypatch.setattr(iterative, "materialize", lambda rows: written.append(len(written)) or write(rows))
+    links = {(0, i) for i in range(1, 1500)} | {(i, i + 1) for i in range(1500, 1515)} | {(1, 1500)}
+    links |= {(i, i + 7) for i in range(1, 600)}
+    adj = spark.createDataFrame(sorted(links | {(b, a) for a, b in links}), "v long, n long")
+    matrix = np.zeros((1516, 1516))
+    for a, b in links:
+        matrix[[a, b], [b, a]] = -1
+        matrix[[a, b], [a, b]] += 1
+    x = np.array([r.x for r in sorted(laplacian_eigenvectors(adj, 3).collect())])
+    assert np.allclose(np.diag(x.T @ matrix @ x), np.linalg.eigvalsh(matrix)[:3], atol=1e-3)
+    assert len(written) < 100
