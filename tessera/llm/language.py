@@ -49,6 +49,15 @@ def _sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes * 2654435761 >> 7 & BUCKETS - 1, of, RANGE_SCRIPT[np.searchsorted(RANGES, first, "right") - 1]
 
 
+def count_sequences(words: list[str], times: np.ndarray | None = None) -> list[np.ndarray]:
+    """How often words, each taken ``times`` times, have a letter sequence of each bucket, and how many each script has."""
+    if not words:
+        return [np.zeros(BUCKETS), np.zeros(len(SCRIPT_NAMES))]
+    bucket, of, script = _sequences(words)
+    times = np.ones(len(words)) if times is None else times
+    return [np.bincount(bucket, times[of], BUCKETS), np.bincount(script, times, len(SCRIPT_NAMES))]
+
+
 @dataclass
 class LanguageModel:
     """``scores`` has a row for each bucket and a column for each language; ``written`` says which scripts it uses."""
@@ -60,15 +69,21 @@ class LanguageModel:
     @classmethod
     def fit(cls, texts: list[str], labels: list[str]) -> LanguageModel:
         """Every language weighs the same, whatever its share of the texts."""
-        languages = sorted(set(labels))
+        found = {language: count_sequences([]) for language in labels}
+        for text, label in zip(texts, labels):
+            for total, new in zip(found[label], count_sequences(WORD.findall(text))):
+                total += new
+        return cls.from_counts(found)
+
+    @classmethod
+    def from_counts(cls, found: dict[str, list[np.ndarray]]) -> LanguageModel:
+        """From what ``count_sequences`` gives for all words of each language."""
+        languages = sorted(found)
         counts = np.full((BUCKETS, len(languages)), 0.5)
         letters = np.zeros((len(SCRIPT_NAMES), len(languages)))
         for i, language in enumerate(languages):
-            for text, label in zip(texts, labels):
-                if label == language and (words := WORD.findall(text)):
-                    bucket, _, script = _sequences(words)
-                    counts[:, i] += np.bincount(bucket, minlength=BUCKETS)
-                    letters[:, i] += np.bincount(script, minlength=len(SCRIPT_NAMES))
+            counts[:, i] += found[language][0]
+            letters[:, i] += found[language][1]
         written = letters > 0.02 * np.maximum(letters.sum(0), 1)
         return cls(languages, np.log(counts / counts.sum(0)).astype(np.float32), written)
 

@@ -7,16 +7,19 @@ over the words, each filter keeps its strongest response in the text, and a logi
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
-from tessera.llm.language import LanguageModel, learn_languages
-from tessera.llm.words import WORD, WordTable, bounded_sample, in_chunks, is_held_out, release_memory
+from tessera.llm.language import BUCKETS as SEQUENCES
+from tessera.llm.language import SCRIPT_NAMES, LanguageModel, count_sequences
+from tessera.llm.words import WORD, WordTable, in_chunks, is_held_out, release_memory
 from tessera.sources.tables import read_table
 
 BUCKETS = 1 << 17
@@ -57,6 +60,10 @@ class ToxicityModel:
     bias: float
     languages: LanguageModel
     thresholds: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    #: Sums of squared steps, by which later steps shrink.
+    seen: list[np.ndarray] = field(default_factory=list)
+    #: Share of toxic texts, which is the score of a text without words.
+    share: float = 0.0
 
     @classmethod
     def fit(cls, texts: list[str], labels: np.ndarray, share: np.ndarray, languages: LanguageModel, rounds: int = 2,
@@ -66,57 +73,80 @@ class ToxicityModel:
         A fifth of the rows is left out of training and sets the thresholds. A bucket's vector starts with the log
         odds of a label given that a text has it, so that filters respond to telling words from the first round on.
         """
-        rng = np.random.default_rng(seed)
-        model = cls(np.zeros((BUCKETS, SIZE), np.float32),
-                    rng.normal(0, 0.5, (SIZE, len(PLACES) * FILTERS)).astype(np.float32),
-                    rng.normal(0, 0.5, len(WIDTHS) * FILTERS).astype(np.float32), 0.0, languages)
         labels = np.asarray(labels, np.float32)
+        rng = np.random.default_rng(seed)
         calibrate = rng.random(len(texts)) < 0.2
         rows = np.flatnonzero(~calibrate)
         words = [_buckets(WORD.findall(texts[i])) for i in rows]
-        good = labels[rows] > 0
-        has = [np.full(BUCKETS, 2.0), np.full(BUCKETS, 2.0)]
-        for ids, label in zip(words, good):
-            has[int(label)][np.unique(ids)] += 1
-        model.vectors[:] = rng.normal(0, 0.02, model.vectors.shape)
-        model.vectors[:, 0] = np.log(has[1] / (good.sum() + 4)) - np.log(has[0] / ((~good).sum() + 4))
-        model.vectors[(has[0] + has[1]) == 4] = 0
-        seen = [np.full(p.shape, 0.1, np.float32) for p in (model.vectors, model.weights, model.out)]
-        pad = np.zeros((max(WIDTHS) - 1, SIZE), np.float32)
+        has = np.zeros((2, BUCKETS))
+        for ids, label in zip(words, labels[rows] > 0):
+            has[int(label), np.unique(ids)] += 1
+        good = int((labels[rows] > 0).sum())
+        model = cls.begin(has, np.array([len(rows) - good, good]), languages, seed)
         for _ in range(rounds):
-            for i in rng.permutation(len(rows)):
-                ids = words[i]
-                x = np.concatenate([model.vectors[ids].sum(1), pad])
-                if not len(ids):
-                    continue
-                r = _responses(x, model.weights)
-                at = r.argmax(0)
-                top = np.maximum(r[at, np.arange(r.shape[1])], 0)
-                error = 1 / (1 + np.exp(-np.clip(top @ model.out + model.bias, -30, 30))) - labels[rows[i]]
-                back = error * model.out * (top > 0)
-                model.bias -= 0.02 * error
-                self_out = error * top + 1e-4 * model.out
-                weights, moved = np.zeros_like(model.weights), {}
-                for k, (w, j) in enumerate(PLACES):
-                    f = slice(WIDTHS.index(w) * FILTERS, (WIDTHS.index(w) + 1) * FILTERS)
-                    c = slice(k * FILTERS, (k + 1) * FILTERS)
-                    weights[:, c] = x[at[f] + j].T * back[f]
-                    for word, step in zip((at[f] + j).tolist(), model.weights[:, c].T * back[f, None]):
-                        moved[word] = moved.get(word, 0) + step
-                for p, s, g in ((model.weights, seen[1], weights), (model.out, seen[2], self_out)):
-                    s += g * g
-                    p -= 0.05 * g / np.sqrt(s)
-                for word, g in moved.items():
-                    if word < len(ids) and g.any():
-                        own = ids[word]
-                        seen[0][own] += g * g
-                        model.vectors[own] -= 0.1 * g / np.sqrt(seen[0][own])
-        model._calibrate([texts[i] for i in np.flatnonzero(calibrate)], labels[calibrate], 1 / share[calibrate])
+            model.descend((words[i], labels[rows[i]]) for i in rng.permutation(len(rows)))
+        held = [texts[i] for i in np.flatnonzero(calibrate)]
+        model.set_thresholds(*model.logits(held, model.table()), labels[calibrate], 1 / share[calibrate])
+        return model
+
+    @classmethod
+    def begin(cls, has: np.ndarray, texts: np.ndarray, languages: LanguageModel, seed: int = 1) -> ToxicityModel:
+        """A model before its first step. ``has`` counts the texts with each bucket for both labels, ``texts`` all of them."""
+        rng = np.random.default_rng(seed)
+        model = cls(rng.normal(0, 0.02, (BUCKETS, SIZE)).astype(np.float32),
+                    rng.normal(0, 0.5, (SIZE, len(PLACES) * FILTERS)).astype(np.float32),
+                    rng.normal(0, 0.5, len(WIDTHS) * FILTERS).astype(np.float32), 0.0, languages)
+        model.share = float(texts[1] / max(1, texts.sum()))
+        model.vectors[:, 0] = np.log((has[1] + 2) / (texts[1] + 4)) - np.log((has[0] + 2) / (texts[0] + 4))
+        model.vectors[has.sum(0) == 0] = 0
+        model.seen = [np.full(p.shape, 0.1, np.float32) for p in (model.vectors, model.weights, model.out)]
         return model
 
-    def _calibrate(self, texts: list[str], labels: np.ndarray, weight: np.ndarray) -> None:
+    def descend(self, rows: Iterable[tuple[np.ndarray, float]]) -> None:
+        """A gradient step for each text, given as its words' buckets and its label."""
+        pad = np.zeros((max(WIDTHS) - 1, SIZE), np.float32)
+        for ids, label in rows:
+            if not len(ids):
+                continue
+            x = np.concatenate([self.vectors[ids].sum(1), pad])
+            r = _responses(x, self.weights)
+            at = r.argmax(0)
+            top = np.maximum(r[at, np.arange(r.shape[1])], 0)
+            error = 1 / (1 + np.exp(-np.clip(top @ self.out + self.bias, -30, 30))) - label
+            back = error * self.out * (top > 0)
+            self.bias -= 0.02 * error
+            self_out = error * top + 1e-4 * self.out
+            weights, moved = np.zeros_like(self.weights), {}
+            for k, (w, j) in enumerate(PLACES):
+                f = slice(WIDTHS.index(w) * FILTERS, (WIDTHS.index(w) + 1) * FILTERS)
+                c = slice(k * FILTERS, (k + 1) * FILTERS)
+                weights[:, c] = x[at[f] + j].T * back[f]
+                for word, step in zip((at[f] + j).tolist(), self.weights[:, c].T * back[f, None]):
+                    moved[word] = moved.get(word, 0) + step
+            for p, s, g in ((self.weights, self.seen[1], weights), (self.out, self.seen[2], self_out)):
+                s += g * g
+                p -= 0.05 * g / np.sqrt(s)
+            for word, g in moved.items():
+                if word < len(ids) and g.any():
+                    own = ids[word]
+                    self.seen[0][own] += g * g
+                    self.vectors[own] -= 0.1 * g / np.sqrt(self.seen[0][own])
+
+    def parameters(self) -> np.ndarray:
+        """All that steps change, as rows: one for each bucket, then those of the filters and of the logistic layer."""
+        rest = np.concatenate([self.weights.ravel(), self.out, [self.bias], self.seen[1].ravel(), self.seen[2]])
+        rest = np.pad(rest, (0, -len(rest) % (2 * SIZE))).reshape(-1, 2 * SIZE)
+        return np.concatenate([np.hstack([self.vectors, self.seen[0]]), rest]).astype(np.float32)
+
+    def set_parameters(self, rows: np.ndarray) -> None:
+        self.vectors, self.seen[0] = rows[:BUCKETS, :SIZE].copy(), rows[:BUCKETS, SIZE:].copy()
+        n, m = self.weights.size, self.out.size
+        weights, self.out, bias, seen, self.seen[2], _ = np.split(rows[BUCKETS:].ravel(), np.cumsum([n, m, 1, n, m]))
+        self.weights, self.seen[1], self.bias = weights.reshape(SIZE, -1), seen.reshape(SIZE, -1), float(bias[0])
+
+    def set_thresholds(self, logit: np.ndarray, language: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> None:
         """For each language the threshold with the fewest errors, halfway between the texts on its two sides."""
-        logit, language = self.logits(texts, self.table())
+        logit, language, labels, weight = (v[~np.isnan(logit)] for v in (logit, language, labels, weight))
         every = self._threshold(logit, labels, weight)
         self.thresholds = np.array([
             self._threshold(logit[own], labels[own], weight[own]) if (own := language == i).any()
@@ -141,8 +171,8 @@ class ToxicityModel:
             SIZE + len(self.languages.languages))
 
     def logits(self, texts: list[str], table: WordTable) -> tuple[np.ndarray, np.ndarray]:
-        """The logistic layer's sums, and the number of each text's language."""
-        logit, language = np.full(len(texts), self.bias), np.zeros(len(texts), np.int64)
+        """The logistic layer's sums, NaN for texts without words, and the number of each text's language."""
+        logit, language = np.full(len(texts), np.nan), np.zeros(len(texts), np.int64)
         ahead = max(WIDTHS) - 1
         for lo, hi in in_chunks(texts):
             words = [WORD.findall(t) for t in texts[lo:hi]]
@@ -170,7 +200,8 @@ class ToxicityModel:
     def scores(self, texts: list[str], table: WordTable) -> np.ndarray:
         """Between 0 and 1; one half lies at the threshold of the text's own language."""
         logit, language = self.logits(texts, table)
-        return 1 / (1 + np.exp(-np.clip(logit - self.thresholds[language], -30, 30)))
+        score = 1 / (1 + np.exp(-np.clip(logit - self.thresholds[language], -30, 30)))
+        return np.where(np.isnan(logit), self.share, score)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -178,30 +209,101 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     Whole texts count. A null text or one without a letter gets the score of an empty text.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def toxicity(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = model.table()
-        for b in batches:
-            texts = [t if isinstance(t, str) else "" for t in b[text]]
-            yield b.assign(toxicity=model.scores(texts, table))
+        for part in texts:
+            yield pd.Series(model.scores([t if isinstance(t, str) else "" for t in part], table))
         table.clear()
         release_memory()
 
-    kept = docs.drop("toxicity")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInPandas(run, f"{fields}, toxicity double")
+    # only texts go to Python; were it deterministic, a later filter could score them twice
+    return docs.drop("toxicity").withColumn("toxicity", toxicity.asNondeterministic()(F.col(text)))
+
+
+def _bucket_table() -> WordTable:
+    """The buckets of each word; they are small enough to be exact as floats."""
+    return WordTable(lambda words: _buckets(words).astype(np.float32), 1 + len(PREFIXES))
+
+
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``(lang, kind, at, n)``: texts with each bucket by label, and letter sequences and scripts by language."""
+    table, has, spoken = _bucket_table(), np.zeros((2, BUCKETS)), {}
+    for b in batches:
+        for lo, hi in in_chunks(texts := b["text"].tolist()):
+            words = {}
+            for text, toxic, lang in zip(texts[lo:hi], b["toxic"][lo:hi], b["lang"][lo:hi]):
+                found = WORD.findall(text)
+                has[int(toxic > 0), np.unique(table.look_up(found).astype(np.int64))] += 1
+                if isinstance(lang, str):
+                    words.setdefault(lang, Counter()).update(found)
+            for lang, times in words.items():
+                new = count_sequences(list(times), np.array(list(times.values()), float))
+                spoken[lang] = [a + b for a, b in zip(spoken[lang], new)] if lang in spoken else new
+    for lang, kind, counts in [(None, i, h) for i, h in enumerate(has)] + [
+            (lang, i, c) for lang, both in spoken.items() for i, c in enumerate(both)]:
+        at = np.flatnonzero(counts)
+        yield pd.DataFrame({"lang": lang, "kind": kind, "at": at, "n": counts[at]})
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2500) -> ToxicityModel:
-    """Fit on at most twice ``per_label`` rows of each value of ``labels.toxic``, held-out rows excluded.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, rounds: int = 2, texts_each: int = 5000) -> ToxicityModel:
+    """Fit on every text with a value in ``labels.toxic``, held-out rows excluded.
 
-    Without language labels all texts share one threshold; without texts that are marked toxic, none is found toxic.
+    In each round tasks of about ``texts_each`` texts go on from the same model, and their results are averaged. A fifth of
+    the texts takes no part and sets the thresholds, from counts by rounded score. Languages are learned from the same
+    texts. Without language labels all texts share one threshold; without texts that are marked toxic, none is found toxic.
     """
-    marked = labels.filter(F.col("toxic").isNotNull() & ~is_held_out("doc_id")).select("doc_id", "toxic")
-    chosen = bounded_sample(marked, "toxic", per_label).dropDuplicates(["doc_id"])
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text is not null")
-            .orderBy("doc_id").toPandas())
-    return ToxicityModel.fit(rows["text"].tolist(), rows["toxic"].to_numpy(), rows["share"].to_numpy(),
-                             learn_languages(docs, 300))
+    marked = (labels.filter(F.col("toxic").isNotNull() & ~is_held_out("doc_id")).groupBy("doc_id")
+              .agg(F.max("toxic").cast("int").alias("toxic")))
+    parts = marked.count() // texts_each + 1
+    order = F.xxhash64("doc_id", F.lit("order"))
+    rows = (docs.filter(F.col("text").isNotNull() & ~is_held_out("doc_id")).select("doc_id", "text", "lang").join(marked, "doc_id")
+            .repartition(parts, "doc_id").sortWithinPartitions(order, "text")
+            .select("text", "lang", "toxic", (F.pmod(order, F.lit(5)) == 0).alias("aside")).persist(StorageLevel.DISK_ONLY))
+    learned, aside = rows.filter("not aside"), rows.filter("aside")
+    texts = dict(learned.groupBy(F.col("toxic") > 0).count().collect())
+    counts = (learned.mapInPandas(_count, "lang string, kind int, at int, n double").groupBy("lang", "kind", "at")
+              .agg(F.sum("n").alias("n")).toArrow().to_pandas())
+    table = lambda own, sizes: [np.bincount(k["at"], k["n"], size) for i, size in enumerate(sizes)
+                                for k in [own[own["kind"] == i]]]
+    languages = LanguageModel.from_counts({lang: table(own, (SEQUENCES, len(SCRIPT_NAMES))) for lang, own in counts.groupby("lang")})
+    model = ToxicityModel.begin(np.array(table(counts[counts["lang"].isna()], (BUCKETS, BUCKETS))),
+                                np.array([texts.get(False, 0), texts.get(True, 0)]), languages)
+    columns = [f"p{i}" for i in range(2 * SIZE)]
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        buckets, before, some = _bucket_table(), model.parameters(), False
+        for b in batches:
+            some = some or len(b) > 0
+            model.descend((buckets.look_up(WORD.findall(text)).astype(np.int64), float(toxic > 0))
+                          for text, toxic in zip(b["text"], b["toxic"]))
+        if some:
+            after = model.parameters()
+            moved = (after != before).any(1)
+            moved[BUCKETS:] = True
+            yield pd.DataFrame(after[moved], columns=columns).assign(at=np.flatnonzero(moved))
+        release_memory()
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = model.table()
+        for b in batches:
+            logit, language = model.logits(b["text"].tolist(), words)
+            yield pd.DataFrame({"logit": np.clip(logit, -30, 30).round(3), "language": language, "toxic": b["toxic"] > 0})
+        release_memory()
+
+    for _ in range(rounds):
+        new = (learned.select("text", "toxic").mapInPandas(train, ", ".join(f"{c} float" for c in columns) + ", at int")
+               .groupBy("at").agg(*[F.avg(c).alias(c) for c in columns]).toArrow().to_pandas())
+        parameters = model.parameters()
+        parameters[new["at"]] = new[columns]
+        model.set_parameters(parameters)
+    found = (aside.select("text", "toxic").mapInPandas(score, "logit double, language int, toxic boolean")
+             .groupBy("logit", "language", "toxic").count().toArrow().to_pandas())
+    rows.unpersist()
+    model.set_thresholds(*(found[c].to_numpy() for c in ("logit", "language")), found["toxic"].to_numpy(float),
+                         found["count"].to_numpy(float))
+    model.seen = []
+    return model
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

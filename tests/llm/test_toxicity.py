@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from tessera.llm.language import LanguageModel
-from tessera.llm.toxicity import ToxicityModel, score_toxicity
+from tessera.llm.toxicity import ToxicityModel, _buckets, learn_toxicity, score_toxicity
 
 # Made-up words stand in for insults: any word that begins with "grum" or "zorb", and the pair "blue fish".
 PLAIN = {"en": "the river of small towns with blue boats and old fish in it was calm".split(),
@@ -40,3 +40,12 @@ def test_neighbours_in_a_batch_do_not_matter():
     together = model.scores(texts + ["", "a"], model.table())
     alone = [model.scores([t], model.table())[0] for t in texts + ["", "a"]]
     assert np.allclose(together, alone, atol=1e-5)
+
+
+def test_every_marked_text_is_learned_from(spark):
+    # made-up words: each text has one that no other text has
+    own = ["".join(chr(97 + int(d)) for d in f"{i:05d}"[::-1]) + "x" for i in range(6000)]
+    docs = spark.createDataFrame([(i, f"{w} boat", "en") for i, w in enumerate(own)], "doc_id long, text string, lang string")
+    model = learn_toxicity(docs, docs.selectExpr("doc_id", "cast(doc_id % 60 > 0 as int) AS toxic"))
+    known = model.vectors[_buckets(own)[:, 0]].any(1)
+    assert known.mean() > 0.6  # a fifth is held out, and a fifth of the rest sets the thresholds
