@@ -20,6 +20,8 @@ from pyspark.storagelevel import StorageLevel
 from tessera.llm.language import BUCKETS as SEQUENCES
 from tessera.llm.language import SCRIPT_NAMES, LanguageModel, count_sequences
 from tessera.llm.words import WORD, WordTable, in_chunks, is_held_out, release_memory
+from tessera.operators.iterative import materialize
+from tessera.operators.relational import likely_partners
 from tessera.sources.tables import read_table
 
 BUCKETS = 1 << 17
@@ -27,28 +29,38 @@ SIZE = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 PREFIXES = (3, 4, 5)
+BLOCK = 2048
 #: Column of each filter's weights for each word it covers.
 PLACES = [(w, j) for w in WIDTHS for j in range(w)]
+#: For each column of all filters' weights its filter, and how many words after the filter's first it looks.
+OWNER = np.concatenate([np.arange(FILTERS) + WIDTHS.index(w) * FILTERS for w, _ in PLACES])
+AHEAD = np.repeat([j for _, j in PLACES], FILTERS)
 
 
 def _buckets(words: list[str]) -> np.ndarray:
     """For each word the buckets of the word itself and of its first letters."""
-    out = []
+    out, crc32 = [], zlib.crc32
     for word in words:
-        data = word.lower()
-        out.append([zlib.crc32(data.encode("utf-8", "replace"))] +
-                   [zlib.crc32(data[:n].encode("utf-8", "replace"), n) for n in PREFIXES])
+        word = word.lower()
+        data = word.encode("utf-8", "replace")
+        out.append(crc32(data))
+        if len(data) == len(word):  # a byte for each letter
+            out += [crc32(data[:n], n) for n in PREFIXES]
+        else:
+            out += [crc32(word[:n].encode("utf-8", "replace"), n) for n in PREFIXES]
     return np.array(out, np.int64).reshape(-1, 1 + len(PREFIXES)) & BUCKETS - 1
 
 
 def _responses(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Filter responses at each word; ``x`` ends with as many zero rows as the widest filter looks ahead."""
-    y = x @ weights
     n = len(x) - max(WIDTHS) + 1
     out = np.zeros((n, len(WIDTHS) * FILTERS), np.float32)
-    for k, (w, j) in enumerate(PLACES):
-        i = WIDTHS.index(w)
-        out[:, i * FILTERS:(i + 1) * FILTERS] += y[j:j + n, k * FILTERS:(k + 1) * FILTERS]
+    for lo in range(0, n, BLOCK):  # small enough for the processor's cache
+        rows = out[lo:lo + BLOCK]
+        y = x[lo:lo + BLOCK + max(WIDTHS) - 1] @ weights
+        for k, (w, j) in enumerate(PLACES):
+            i = WIDTHS.index(w)
+            rows[:, i * FILTERS:(i + 1) * FILTERS] += y[j:j + len(rows), k * FILTERS:(k + 1) * FILTERS]
     return out
 
 
@@ -116,21 +128,25 @@ class ToxicityModel:
             back = error * self.out * (top > 0)
             self.bias -= 0.02 * error
             self_out = error * top + 1e-4 * self.out
-            weights, moved = np.zeros_like(self.weights), {}
-            for k, (w, j) in enumerate(PLACES):
-                f = slice(WIDTHS.index(w) * FILTERS, (WIDTHS.index(w) + 1) * FILTERS)
-                c = slice(k * FILTERS, (k + 1) * FILTERS)
-                weights[:, c] = x[at[f] + j].T * back[f]
-                for word, step in zip((at[f] + j).tolist(), self.weights[:, c].T * back[f, None]):
-                    moved[word] = moved.get(word, 0) + step
+            places = at[OWNER] + AHEAD
+            weights = x[places].T * back[OWNER]
+            words, first, own = np.unique(places, return_index=True, return_inverse=True)
+            moved = np.zeros((len(words), SIZE), np.float32)
+            np.add.at(moved, own, self.weights.T * back[OWNER, None])
             for p, s, g in ((self.weights, self.seen[1], weights), (self.out, self.seen[2], self_out)):
                 s += g * g
                 p -= 0.05 * g / np.sqrt(s)
-            for word, g in moved.items():
-                if word < len(ids) and g.any():
-                    own = ids[word]
-                    self.seen[0][own] += g * g
-                    self.vectors[own] -= 0.1 * g / np.sqrt(self.seen[0][own])
+            order = np.argsort(first)
+            order = order[(words[order] < len(ids)) & moved[order].any(1)]
+            self._move(ids[words[order]], moved[order])
+
+    def _move(self, buckets: np.ndarray, steps: np.ndarray) -> None:
+        """Move the vectors of each word's buckets by its step. Words that share a bucket go one after the other."""
+        times = np.unique(buckets, return_inverse=True, return_counts=True)
+        shared = (times[2][times[1].reshape(buckets.shape)] > 1).any(1)
+        for own, g in [(buckets[~shared], steps[~shared, None]), *zip(buckets[shared], steps[shared])]:
+            self.seen[0][own] += g * g
+            self.vectors[own] -= 0.1 * g / np.sqrt(self.seen[0][own])
 
     def parameters(self) -> np.ndarray:
         """All that steps change, as rows: one for each bucket, then those of the filters and of the logistic layer."""
@@ -240,6 +256,8 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for lang, times in words.items():
                 new = count_sequences(list(times), np.array(list(times.values()), float))
                 spoken[lang] = [a + b for a, b in zip(spoken[lang], new)] if lang in spoken else new
+    table.clear()
+    release_memory()
     for lang, kind, counts in [(None, i, h) for i, h in enumerate(has)] + [
             (lang, i, c) for lang, both in spoken.items() for i, c in enumerate(both)]:
         at = np.flatnonzero(counts)
@@ -253,12 +271,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rounds: int = 2, texts_ea
     the texts takes no part and sets the thresholds, from counts by rounded score. Languages are learned from the same
     texts. Without language labels all texts share one threshold; without texts that are marked toxic, none is found toxic.
     """
-    marked = (labels.filter(F.col("toxic").isNotNull() & ~is_held_out("doc_id")).groupBy("doc_id")
-              .agg(F.max("toxic").cast("int").alias("toxic")))
-    parts = marked.count() // texts_each + 1
+    marked = materialize(labels.filter(F.col("toxic").isNotNull() & ~is_held_out("doc_id")).groupBy("doc_id")
+                         .agg(F.max("toxic").cast("int").alias("toxic")))
+    number = marked.count()
+    parts = number // texts_each + 1
     order = F.xxhash64("doc_id", F.lit("order"))
-    rows = (docs.filter(F.col("text").isNotNull() & ~is_held_out("doc_id")).select("doc_id", "text", "lang").join(marked, "doc_id")
-            .repartition(parts, "doc_id").sortWithinPartitions(order, "text")
+    texts = docs.filter(F.col("text").isNotNull() & ~is_held_out("doc_id")).select("doc_id", "text", "lang")
+    rows = (likely_partners(texts, marked, "doc_id", number).repartition(parts, "doc_id")
+            .join(marked.repartition(parts, "doc_id"), "doc_id").sortWithinPartitions(order, "text")
             .select("text", "lang", "toxic", (F.pmod(order, F.lit(5)) == 0).alias("aside")).persist(StorageLevel.DISK_ONLY))
     learned, aside = rows.filter("not aside"), rows.filter("aside")
     texts = dict(learned.groupBy(F.col("toxic") > 0).count().collect())
@@ -275,8 +295,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rounds: int = 2, texts_ea
         buckets, before, some = _bucket_table(), model.parameters(), False
         for b in batches:
             some = some or len(b) > 0
-            model.descend((buckets.look_up(WORD.findall(text)).astype(np.int64), float(toxic > 0))
-                          for text, toxic in zip(b["text"], b["toxic"]))
+            for lo, hi in in_chunks(texts := b["text"].tolist()):
+                words = [WORD.findall(text) for text in texts[lo:hi]]
+                ids = buckets.look_up([w for ws in words for w in ws]).astype(np.int64)
+                model.descend(zip(np.split(ids, np.cumsum([len(ws) for ws in words])[:-1]), b["toxic"][lo:hi] > 0))
+        buckets.clear()
         if some:
             after = model.parameters()
             moved = (after != before).any(1)
@@ -289,6 +312,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rounds: int = 2, texts_ea
         for b in batches:
             logit, language = model.logits(b["text"].tolist(), words)
             yield pd.DataFrame({"logit": np.clip(logit, -30, 30).round(3), "language": language, "toxic": b["toxic"] > 0})
+        words.clear()
         release_memory()
 
     for _ in range(rounds):

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from tessera.llm.language import LanguageModel
-from tessera.llm.toxicity import ToxicityModel, _buckets, learn_toxicity, score_toxicity
+from tessera.llm.toxicity import BUCKETS, SIZE, ToxicityModel, _buckets, learn_toxicity, score_toxicity
 
 # Made-up words stand in for insults: any word that begins with "grum" or "zorb", and the pair "blue fish".
 PLAIN = {"en": "the river of small towns with blue boats and old fish in it was calm".split(),
@@ -49,3 +49,15 @@ def test_every_marked_text_is_learned_from(spark):
     model = learn_toxicity(docs, docs.selectExpr("doc_id", "cast(doc_id % 60 > 0 as int) AS toxic"))
     known = model.vectors[_buckets(own)[:, 0]].any(1)
     assert known.mean() > 0.6  # a fifth is held out, and a fifth of the rest sets the thresholds
+
+
+def test_steps_of_words_that_share_a_bucket_follow_each_other():
+    model = ToxicityModel.begin(np.zeros((2, BUCKETS)), np.array([1, 1]), LanguageModel.fit([], []))
+    buckets = np.array([[1, 2, 3, 4], [5, 6, 7, 8], [4, 9, 10, 11], [12, 12, 13, 14]])
+    steps = np.random.default_rng(2).normal(size=(4, SIZE)).astype(np.float32)
+    vectors, seen = model.vectors.copy(), model.seen[0].copy()
+    for own, g in zip(buckets, steps):
+        seen[own] += g * g
+        vectors[own] -= 0.1 * g / np.sqrt(seen[own])
+    model._move(buckets, steps)
+    assert np.array_equal(model.vectors, vectors) and np.array_equal(model.seen[0], seen)

@@ -12,7 +12,7 @@ from tessera.operators import evaluation as EV
 from tessera.operators import stats as ST
 from tessera.functions.times import event_day, event_time
 from tessera.operators.iterative import materialize
-from tessera.operators.relational import global_row_number
+from tessera.operators.relational import global_row_number, likely_partners
 
 
 def test_restore_phone(spark):
@@ -129,3 +129,13 @@ def test_regression_metrics(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 2.0), (4.0, 3.0)], "prediction double, label double")
     m = EV.regression_metrics(df).first()
     assert m.mse == pytest.approx((1 + 0 + 1) / 3) and m.rmse == pytest.approx(math.sqrt(2 / 3))
+
+
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    rows = spark.range(200_000).selectExpr("if(id = 7, null, id) AS id", "id AS n")
+    others = spark.range(0, 200_000, 10).selectExpr("id")
+    kept = likely_partners(rows, others, "id", 20_000)
+    assert kept.columns == rows.columns
+    assert kept.join(others, "id").count() == 20_000
+    assert kept.count() < 20_000 + 0.12 * 180_000
+    assert likely_partners(rows, others.limit(0), "id", 0).count() == 0
