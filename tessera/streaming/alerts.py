@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.streaming.jobs import (BusSource, committed_versions, deduplicated, keep_state_on_disk, read_bus,
@@ -50,16 +50,25 @@ def _read(spark: SparkSession, folder: str, versions: list[int], schema: str) ->
 def burst_alerts(hours: DataFrame, min_accounts: int) -> DataFrame:
     """Every device and window of ``SPAN`` hours with links of at least ``min_accounts`` different accounts.
 
-    Accounts are counted by grouping twice, so a device that all accounts share is never gathered in one task.
+    An hour's counts are not copied to its ``SPAN`` windows: they say with which window an account and its links enter and
+    leave, and running sums over a device's hours give the rest. A device that all accounts share has no more hours.
     """
     busy = (hours.select("device", "account").distinct().groupBy("device").count()
             .filter(F.col("count") >= min_accounts).select("device"))
-    first = F.col("hour") - F.expr(f"INTERVAL {SPAN - 1} HOURS")
-    spread = hours.join(busy, "device", "left_semi").select(
-        "device", "account", "links", F.explode(F.sequence(first, "hour", F.expr("INTERVAL 1 HOUR"))).alias("window_start"))
-    return (spread.groupBy("device", "window_start", "account").agg(F.sum("links").alias("links"))
-            .groupBy("device", "window_start").agg(F.count("*").alias("accounts"), F.sum("links").alias("links"))
-            .filter(F.col("accounts") >= min_accounts)
+    hour = F.expr("INTERVAL 1 HOUR")
+    first, end = F.col("hour") - F.expr(f"INTERVAL {SPAN - 1} HOURS"), F.col("hour") + hour
+    # windows that the account's hour before reaches have the account already
+    new = F.greatest(first, F.lag(end).over(Window.partitionBy("device", "account").orderBy("hour")))
+    step = lambda at, accounts, links: F.struct(at.alias("at"), F.lit(accounts).alias("accounts"), links.alias("links"))
+    steps = hours.join(busy, "device", "left_semi").select("device", "links", first.alias("first"), new.alias("new"), end.alias("end"))
+    steps = steps.select("device", F.inline(F.array(
+        step(F.col("first"), 0, F.col("links")), step(F.col("new"), 1, F.lit(0).cast("long")), step(F.col("end"), -1, -F.col("links")))))
+    by_hour = Window.partitionBy("device").orderBy("at")
+    so_far = by_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = (steps.groupBy("device", "at").agg(F.sum("accounts").alias("accounts"), F.sum("links").alias("links"))
+             .select("device", "at", F.lead("at").over(by_hour).alias("next"), F.sum("accounts").over(so_far).alias("accounts"),
+                     F.sum("links").over(so_far).alias("links")).filter(F.col("accounts") >= max(1, min_accounts)))
+    return (spans.select("device", F.explode(F.sequence("at", F.col("next") - hour, hour)).alias("window_start"), "accounts", "links")
             .select("device", "window_start", (F.col("window_start") + F.expr(f"INTERVAL {SPAN} HOURS")).alias("window_end"),
                     "accounts", "links"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators.iterative import materialize
 from tessera.plans import messages
 from tessera.plans.messages import device_burst_alerts, link_graph_increment
-from tessera.streaming.alerts import HOURS, AlertJob, read_late_links
+from tessera.streaming.alerts import HOURS, AlertJob, burst_alerts, read_late_links
 from tessera.streaming.graph_store import by_day, create_graph, merge_day, read_graph
 from tessera.streaming.jobs import committed_versions, version_path
 from tessera.streaming.messages import BUS_SCHEMA
@@ -116,3 +116,12 @@ def test_a_days_merge_reads_no_other_day(spark, tmp_path):
     assert [(d.day, sorted(r.src for r in links.collect())) for d, links in days] == [(1, [1]), (2, [0, 2])]
     plan = days[0][1]._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_day" in plan
+
+
+def test_windows_are_listed_after_counting(spark):
+    hours = spark.createDataFrame([("d", a, START + h * HOUR, 2, None) for a in "ab" for h in (0, 0, 5, 40)], HOURS)
+    alerts = burst_alerts(hours, 2)
+    assert {(r.accounts, r.links) for r in alerts.collect()} == {(2, 8), (2, 12), (2, 4)}
+    assert alerts.count() == 24 + 5 + 24
+    plan = alerts._jdf.queryExecution().analyzed().toString()
+    assert plan.index("explode(sequence(") < plan.index("Aggregate")
